@@ -54,6 +54,12 @@ def pair_order() -> list:
     return [F.col("total_requests").desc(), F.col("site_id").asc(), F.col("domain").asc_nulls_last()]
 
 
+def report_order() -> list:
+    """Order of the daily detail report: most requests first, then site, date and domain."""
+    return [F.col("total_requests").desc(), F.col("site_id").asc(), F.col("date").asc(),
+            F.col("domain").asc_nulls_last()]
+
+
 def site_totals(requests: DataFrame, start: dt.date, end: dt.date, label_by: str = "largest") -> DataFrame:
     """Requests per site over all its domains, labelled with one domain.
 
