@@ -74,3 +74,7 @@ DEFAULT_END = dt.date(2024, 2, 29)
 
 # Minimum number of alert days that makes a site chronic.
 CHRONIC_MIN_DAYS = 3
+
+# Default range of the period (custom) visitor queries: one weekly stats fetch.
+DEFAULT_PERIOD_START = dt.date(2024, 1, 15)
+DEFAULT_PERIOD_END = dt.date(2024, 1, 21)
