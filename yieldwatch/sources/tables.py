@@ -47,3 +47,23 @@ def visitor_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_columns")
+
+
+def open_tables(spark: SparkSession, folder: str, names: list[str]) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Open each named table that can be read; report the others with the reason.
+
+    Opening a Parquet location lists its files but scans no rows.  Tables with
+    a declared schema are read with it; others with the schema stored in the
+    files.
+    """
+    readable: dict[str, DataFrame] = {}
+    failed: dict[str, str] = {}
+    for name in names:
+        try:
+            if name in schemas.TABLES:
+                readable[name] = read_table(spark, folder, name)
+            else:
+                readable[name] = spark.read.parquet(table_path(folder, name))
+        except Exception as exc:  # a missing or unreadable table is recorded, not fatal
+            failed[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+    return readable, failed
