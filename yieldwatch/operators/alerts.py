@@ -33,19 +33,22 @@ from yieldwatch.operators.snapshots import (
 )
 
 
-def cost_with_revenue_by_day(costs: DataFrame, revenue: DataFrame, start: dt.date, end: dt.date,
-                             lookback_days: int = config.LOOKBACK_DAYS,
-                             tz: str = config.BUSINESS_TZ) -> DataFrame:
-    """Per ``(site_id, date)`` of ``start..end``: positive latest cost, revenue and domain.
+def figures_from_totals(cost_totals: DataFrame, revenue_totals: DataFrame, start: dt.date | None,
+                        end: dt.date | None, lookback_days: int = config.LOOKBACK_DAYS) -> DataFrame:
+    """Per ``(site_id, date)``: positive latest cost, latest revenue and resolved domain.
 
-    Unrounded and before any threshold; site 0 is included.
+    ``cost_totals`` and ``revenue_totals`` are snapshot totals keyed by
+    ``(site_id, date, instant)``; the report days are the cost days in
+    ``start..end`` (all of them without bounds).
     """
-    cost = latest_cost(cost_snapshot_totals(cost_rows_for_local_days(costs, start, end, tz)))
-    cost = cost.where(F.col("cost") > 0)
-    first = start - dt.timedelta(days=lookback_days - 1)
-    totals = revenue_snapshot_totals(revenue_rows_for_days(revenue, first, end))
-    day_revenue = latest_revenue(totals.where(F.col("date") >= F.lit(start).cast("date")))
-    recent = newest_domain(totals, start, end, lookback_days)
+    cost = latest_cost(cost_totals).where(F.col("cost") > 0)
+    if start is not None and end is not None:
+        cost = cost.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        day_totals = revenue_totals.where(F.col("date") >= F.lit(start).cast("date"))
+    else:
+        day_totals = revenue_totals
+    day_revenue = latest_revenue(day_totals)
+    recent = newest_domain(revenue_totals, start, end, lookback_days)
     joined = (
         cost.join(day_revenue.select("site_id", "date", "revenue", F.col("domain").alias("day_domain")),
                   ["site_id", "date"], "left")
@@ -60,6 +63,19 @@ def cost_with_revenue_by_day(costs: DataFrame, revenue: DataFrame, start: dt.dat
     )
 
 
+def cost_with_revenue_by_day(costs: DataFrame, revenue: DataFrame, start: dt.date, end: dt.date,
+                             lookback_days: int = config.LOOKBACK_DAYS,
+                             tz: str = config.BUSINESS_TZ) -> DataFrame:
+    """Per ``(site_id, date)`` of ``start..end``: positive latest cost, revenue and domain.
+
+    Unrounded and before any threshold; site 0 is included.
+    """
+    cost_totals = cost_snapshot_totals(cost_rows_for_local_days(costs, start, end, tz))
+    first = start - dt.timedelta(days=lookback_days - 1)
+    revenue_totals = revenue_snapshot_totals(revenue_rows_for_days(revenue, first, end))
+    return figures_from_totals(cost_totals, revenue_totals, start, end, lookback_days)
+
+
 def apply_alert_rule(figures: DataFrame, max_revenue: float = config.MAX_REVENUE,
                      exclude_site_zero: bool = config.EXCLUDE_SITE_ZERO) -> DataFrame:
     """Keep rows with positive cost and revenue at most ``max_revenue``; maybe drop site 0."""

@@ -106,12 +106,14 @@ def latest_cost(totals: DataFrame, divisor: float = config.COST_DIVISOR) -> Data
     return latest.select("site_id", "date", (F.col("cost") / F.lit(divisor)).alias("cost"))
 
 
-def newest_domain(totals: DataFrame, start: dt.date, end: dt.date, lookback_days: int) -> DataFrame:
+def newest_domain(totals: DataFrame, start: dt.date | None, end: dt.date | None,
+                  lookback_days: int) -> DataFrame:
     """Per ``(site_id, date)`` of ``start..end``: the newest domain of the lookback window.
 
     The window of report day D is the stored dates ``D-n+1..D``.  A snapshot
     row serves every report day whose window holds its date; the newest
     instant with a non-null domain wins, ties going to the greatest domain.
+    Without ``start`` and ``end`` every report day is kept.
     """
     if lookback_days < 1:
         raise ValueError("lookback_days must be at least 1")
@@ -121,7 +123,8 @@ def newest_domain(totals: DataFrame, start: dt.date, end: dt.date, lookback_days
         "instant",
         "domain",
     )
-    served = served.where(F.col("date").between(_day(start), _day(end)))
+    if start is not None and end is not None:
+        served = served.where(F.col("date").between(_day(start), _day(end)))
     return served.groupBy("site_id", "date").agg(
         F.max_by(F.col("domain"), F.struct("instant", "domain")).alias("recent_domain")
     )

@@ -57,6 +57,9 @@ VISITOR_RESPONSES = StructType([
     StructField("body", StringType()),
 ])
 
+# Cost rows after ingestion carry their local calendar day.
+INGESTED_COSTS = StructType(COST_SNAPSHOTS.fields + [StructField("local_date", DateType())])
+
 CATALOG_COLUMNS = StructType([
     StructField("table_name", StringType()),
     StructField("column_name", StringType()),
