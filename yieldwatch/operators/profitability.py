@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from yieldwatch import config
 from yieldwatch.operators.requests import positive_requests
+from yieldwatch.operators.visitors import daily_site_visitors
 from yieldwatch.operators.snapshots import (
     cost_rows_for_local_days,
     cost_snapshot_totals,
@@ -66,6 +67,36 @@ def revenue_per_thousand_requests(revenue: DataFrame, requests: DataFrame, start
     )
 
 
+def site_daily_scorecard(costs: DataFrame, revenue: DataFrame, requests: DataFrame, responses: DataFrame,
+                         start: dt.date, end: dt.date, tz: str = config.BUSINESS_TZ) -> DataFrame:
+    """One row per site and day with cost, revenue or positive requests.
+
+    Missing cost, revenue or requests are 0.  ``visitors`` sums, over the
+    distinct domains of the site's positive request rows of the day, each
+    domain's visitors from the visitors table; null when none of them has a
+    row.  A shared domain counts for each of its sites.
+    """
+    cost = daily_latest_cost(costs, start, end, tz)
+    rev = daily_latest_revenue(revenue, start, end).select("site_id", "date", "revenue")
+    positive = positive_requests(requests, start, end)
+    req = positive.groupBy("site_id", "date").agg(F.sum("requests").alias("total_requests"))
+    domains = positive.where(F.col("domain").isNotNull()).select("site_id", "date", "domain").distinct()
+    seen = daily_site_visitors(responses, start, end).select("domain", "date", "visitors")
+    visitors = domains.join(seen, ["domain", "date"]).groupBy("site_id", "date").agg(
+        F.sum("visitors").alias("visitors")
+    )
+    keys = ["site_id", "date"]
+    joined = cost.join(rev, keys, "full_outer").join(req, keys, "full_outer").join(visitors, keys, "left")
+    return joined.select(
+        "site_id",
+        "date",
+        F.coalesce(F.col("cost"), F.lit(0.0)).alias("cost"),
+        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.col("total_requests"), F.lit(0)).cast("bigint").alias("total_requests"),
+        F.col("visitors").cast("bigint").alias("visitors"),
+    )
+
+
 def revenue_anomalies(costs: DataFrame, revenue: DataFrame, start: dt.date, end: dt.date,
                       baseline_days: int = 14, min_history: int = 7, z_threshold: float = 3.0,
                       drop_ratio: float = 0.5, tz: str = config.BUSINESS_TZ) -> DataFrame:

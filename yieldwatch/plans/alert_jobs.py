@@ -149,3 +149,18 @@ def site_daily_profitability(spark: SparkSession, tables_dir: str, start: dt.dat
     """Daily latest-snapshot cost, revenue and margin per site."""
     costs, revenue = _facts(spark, tables_dir)
     return profitability.site_daily_profitability(costs, revenue, start, end)
+
+
+def site_daily_scorecard(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                         end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """Cost, revenue, requests and visitors per site and day."""
+    costs, revenue = _facts(spark, tables_dir)
+    return profitability.site_daily_scorecard(costs, revenue, tables.request_counts(spark, tables_dir),
+                                              tables.visitor_responses(spark, tables_dir), start, end)
+
+
+def revenue_anomaly_detection(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                              end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """Site-days whose revenue or cost departs from the site's recent pattern."""
+    costs, revenue = _facts(spark, tables_dir)
+    return profitability.revenue_anomalies(costs, revenue, start, end)

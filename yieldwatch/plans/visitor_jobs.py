@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldwatch import config
 from yieldwatch.operators import traffic, visitors
+from yieldwatch.session import run_dir
+from yieldwatch.sinks.visitors_table import upsert_site_visitors
 from yieldwatch.sources import registry, tables
 
 DAY = config.DEFAULT_REPORT_DAY
@@ -112,3 +114,9 @@ def traffic_summary(spark: SparkSession, tables_dir: str, start: dt.date = START
                     end: dt.date = END) -> DataFrame:
     """One-row summary of the traffic report."""
     return traffic.traffic_summary(traffic_report(spark, tables_dir, start, end))
+
+
+def site_visitors_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the stored stats responses into a persisted visitors table and return it."""
+    table_path = table_path or run_dir(spark, "site_visitors_upsert")
+    return upsert_site_visitors(spark, table_path, tables.visitor_responses(spark, tables_dir))
