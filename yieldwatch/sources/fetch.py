@@ -78,13 +78,14 @@ class HttpStatsTransport:
 def _fetch_partitions(transport_factory: Callable[[], Transport], min_interval: float, clock=time):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
-        last = 0.0
+        last = None
         for batch in batches:
             rows = []
             for item in batch.itertuples(index=False):
-                wait = min_interval - (clock.monotonic() - last)
-                if wait > 0:
-                    clock.sleep(wait)
+                if last is not None:
+                    wait = min_interval - (clock.monotonic() - last)
+                    if wait > 0:
+                        clock.sleep(wait)
                 last = clock.monotonic()
                 try:
                     status, body = transport(item.domain, item.period, item.date_from, item.date_to)
