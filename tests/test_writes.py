@@ -61,6 +61,12 @@ def test_backfill_resumes_and_reruns_one_day(spark, small_dir, tmp_path):
     assert table.where("report_date = '2024-01-11'").count() == before
     assert set(r.report_date for r in table.select("report_date").distinct().collect()) <= {
         dt.date(2024, 1, d) for d in (10, 11, 12, 13)}
+    # With a threshold no site meets, the rerun day is replaced by an empty partition.
+    reports.run_alert_backfill(spark, small_dir, out, dt.date(2024, 1, 11), dt.date(2024, 1, 11),
+                               resume=False, max_revenue=-1e18)
+    table = spark.read.parquet(first["alert"])
+    assert table.where("report_date = '2024-01-11'").count() == 0
+    assert table.where("report_date = '2024-01-12'").count() > 0
 
 
 def test_request_reports_write_dated_files(spark, small_dir, tmp_path):

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from yieldwatch import config
 from yieldwatch.operators import alerts, requests, traffic, visitors
+from yieldwatch.session import ensure_checkpoint_dir
 from yieldwatch.sinks.reports import dated_name, write_csv, write_report, write_table
 from yieldwatch.sources import registry, tables
 from yieldwatch.sources.ingest import write_partitioned
@@ -73,11 +74,17 @@ def run_alert_backfill(spark: SparkSession, tables_dir: str, out_dir: str, start
     rows = alerts.alert_backfill(tables.cost_snapshots(spark, tables_dir),
                                  tables.revenue_snapshots(spark, tables_dir), min(days), max(days), **params)
     rows = rows.where(F.col("report_date").isin(days))
+    ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint()
     write_partitioned(rows, os.path.join(out_dir, "alert"), "report_date")
-    written = spark.read.parquet(os.path.join(out_dir, "alert")).where(F.col("report_date").isin(days))
-    counts = written.groupBy("report_date").count()
+    counts = rows.groupBy("report_date").count()
     marks = spark.createDataFrame([(d,) for d in days], "report_date date").join(counts, "report_date", "left")
     marks = marks.select("report_date", F.coalesce(F.col("count"), F.lit(0)).alias("n_rows"))
+    # A day that now has no alert rows still replaces its earlier partition, with an empty one.
+    empty_days = [r.report_date for r in marks.where(F.col("n_rows") == 0).collect()]
+    empty = spark.createDataFrame([], rows.drop("report_date").schema)
+    for day in empty_days:
+        empty.write.mode("overwrite").parquet(os.path.join(out_dir, "alert", f"report_date={day:%Y-%m-%d}"))
     write_partitioned(marks, done_path, "report_date")
     return {"alert": os.path.join(out_dir, "alert"), "days": days}
 
