@@ -26,34 +26,62 @@ from yieldwatch.operators.snapshots import (
     cost_rows_for_local_days,
     cost_snapshot_totals,
     latest_cost,
-    latest_revenue,
-    newest_domain,
     revenue_rows_for_days,
     revenue_snapshot_totals,
 )
 
 
+def revenue_by_report_day(revenue_totals: DataFrame, start: dt.date | None, end: dt.date | None,
+                          lookback_days: int, divisor: float = config.REVENUE_DIVISOR) -> DataFrame:
+    """Per ``(site_id, date)``: latest-snapshot revenue and domain, and the lookback's newest domain.
+
+    One aggregation gives both.  Each snapshot total serves the report days
+    whose lookback window holds its date; rows of the report day itself decide
+    the day's snapshot (other rows get a null ordering, which ``max_by``
+    ignores), and every row with a domain competes for the newest domain.
+    """
+    served = revenue_totals.select(
+        "site_id",
+        F.col("date").alias("stored_date"),
+        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), lookback_days - 1))).alias("date"),
+        "instant",
+        "revenue_micros",
+        "domain",
+    )
+    if start is not None and end is not None:
+        served = served.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    own_day = F.col("stored_date") == F.col("date")
+    per_day = served.groupBy("site_id", "date").agg(
+        F.max_by(F.struct("revenue_micros", "domain"), F.when(own_day, F.col("instant"))).alias("day"),
+        F.max_by(F.col("domain"), F.when(F.col("domain").isNotNull(), F.struct("instant", "domain")))
+        .alias("recent_domain"),
+    )
+    return per_day.select(
+        "site_id",
+        "date",
+        (F.col("day.revenue_micros") / F.lit(divisor)).alias("revenue"),
+        F.col("day.domain").alias("day_domain"),
+        "recent_domain",
+    )
+
+
 def figures_from_totals(cost_totals: DataFrame, revenue_totals: DataFrame, start: dt.date | None,
                         end: dt.date | None, lookback_days: int = config.LOOKBACK_DAYS) -> DataFrame:
     """Per ``(site_id, date)``: positive latest cost, latest revenue and resolved domain.
 
     ``cost_totals`` and ``revenue_totals`` are snapshot totals keyed by
     ``(site_id, date, instant)``; the report days are the cost days in
-    ``start..end`` (all of them without bounds).
+    ``start..end`` (all of them without bounds).  Both sides are aggregated
+    per ``(site_id, date)`` before the join, which therefore needs no further
+    shuffle.
     """
+    if lookback_days < 1:
+        raise ValueError("lookback_days must be at least 1")
     cost = latest_cost(cost_totals).where(F.col("cost") > 0)
     if start is not None and end is not None:
         cost = cost.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        day_totals = revenue_totals.where(F.col("date") >= F.lit(start).cast("date"))
-    else:
-        day_totals = revenue_totals
-    day_revenue = latest_revenue(day_totals)
-    recent = newest_domain(revenue_totals, start, end, lookback_days)
-    joined = (
-        cost.join(day_revenue.select("site_id", "date", "revenue", F.col("domain").alias("day_domain")),
-                  ["site_id", "date"], "left")
-        .join(recent, ["site_id", "date"], "left")
-    )
+    revenue = revenue_by_report_day(revenue_totals, start, end, lookback_days)
+    joined = cost.join(revenue, ["site_id", "date"], "left")
     return joined.select(
         "site_id",
         "date",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldwatch import config
-from yieldwatch.operators.requests import positive_requests
+from yieldwatch.operators.requests import positive_requests, requests_by_day
 from yieldwatch.operators.visitors import daily_site_visitors
 from yieldwatch.operators.snapshots import (
     cost_rows_for_local_days,
@@ -78,15 +78,15 @@ def site_daily_scorecard(costs: DataFrame, revenue: DataFrame, requests: DataFra
     """
     cost = daily_latest_cost(costs, start, end, tz)
     rev = daily_latest_revenue(revenue, start, end).select("site_id", "date", "revenue")
-    positive = positive_requests(requests, start, end)
-    req = positive.groupBy("site_id", "date").agg(F.sum("requests").alias("total_requests"))
-    domains = positive.where(F.col("domain").isNotNull()).select("site_id", "date", "domain").distinct()
+    # Visitors join the daily detail per domain; one aggregation then gives the site's
+    # requests and its visitors (null when no domain has any), from a single scan.
     seen = daily_site_visitors(responses, start, end).select("domain", "date", "visitors")
-    visitors = domains.join(seen, ["domain", "date"]).groupBy("site_id", "date").agg(
-        F.sum("visitors").alias("visitors")
+    detail = requests_by_day(requests, start, end).join(seen, ["domain", "date"], "left")
+    req = detail.groupBy("site_id", "date").agg(
+        F.sum("total_requests").alias("total_requests"), F.sum("visitors").alias("visitors")
     )
     keys = ["site_id", "date"]
-    joined = cost.join(rev, keys, "full_outer").join(req, keys, "full_outer").join(visitors, keys, "left")
+    joined = cost.join(rev, keys, "full_outer").join(req, keys, "full_outer")
     return joined.select(
         "site_id",
         "date",

@@ -161,7 +161,10 @@ def daily_site_visitors(responses: DataFrame, start: dt.date | None = None,
 
 
 def visitors_report(registry: DataFrame, responses: DataFrame, day: dt.date) -> DataFrame:
-    """Every registered domain with its visitors of ``day``; failures and gaps give 0."""
+    """Every registered domain with its visitors of ``day``; failures and gaps give 0.
+
+    ``registry`` is the site list, numbered or as raw pages.
+    """
     sites = registered_domains(registry)
     fetched = visitors_for_day(responses, day).select("domain", "visitors", "fetch_ok")
     joined = sites.join(fetched, "domain", "left")

@@ -161,8 +161,7 @@ def run_selected_sites_report(spark: SparkSession, tables_dir: str, out_dir: str
 def run_visitors_report(spark: SparkSession, tables_dir: str, out_dir: str,
                         day: dt.date = config.DEFAULT_REPORT_DAY) -> dict:
     """Visitors of every registered site as ``site_visitors_YYYYMMDD`` (no ``fetch_ok``)."""
-    sites = registry.site_registry(tables.registry_pages(spark, tables_dir))
-    report = visitors.visitors_report(sites, tables.visitor_responses(spark, tables_dir), day).persist()
+    report = visitors.visitors_report(tables.registry_pages(spark, tables_dir), tables.visitor_responses(spark, tables_dir), day).persist()
     try:
         name = dated_name("site_visitors", day)
         path = write_report(report.select("domain", "date", "visitors"), out_dir, "site_visitors", day,

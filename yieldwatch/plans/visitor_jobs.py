@@ -21,6 +21,10 @@ def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.site_registry(tables.registry_pages(spark, tables_dir))
 
 
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.registry_pages(spark, tables_dir)
+
+
 def site_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The site list as ``(position, domain)`` rows."""
     return _registry(spark, tables_dir)
@@ -44,7 +48,7 @@ def visitors_for_period(spark: SparkSession, tables_dir: str, start: dt.date = c
 
 def visitors_report(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
     """Every registered domain with its visitors of ``day``."""
-    return visitors.visitors_report(_registry(spark, tables_dir), tables.visitor_responses(spark, tables_dir), day)
+    return visitors.visitors_report(_pages(spark, tables_dir), tables.visitor_responses(spark, tables_dir), day)
 
 
 def visitor_summary(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
@@ -60,7 +64,7 @@ def visitor_bands(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> D
 def visitor_bands_by_day(spark: SparkSession, tables_dir: str, start: dt.date = START,
                          end: dt.date = END) -> DataFrame:
     """Registered sites per closed visitor band for every day of the range."""
-    report = visitors.visitors_report_by_day(_registry(spark, tables_dir),
+    report = visitors.visitors_report_by_day(_pages(spark, tables_dir),
                                              tables.visitor_responses(spark, tables_dir), start, end)
     return visitors.visitor_bands_by_day(report)
 
@@ -78,7 +82,7 @@ def failed_visitor_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_visitor_fetches(spark: SparkSession, tables_dir: str, start: dt.date = START,
                             end: dt.date = END) -> DataFrame:
     """Registered domains and days still lacking a successful day fetch."""
-    return visitors.pending_visitor_fetches(_registry(spark, tables_dir),
+    return visitors.pending_visitor_fetches(_pages(spark, tables_dir),
                                             tables.visitor_responses(spark, tables_dir), start, end)
 
 
@@ -90,7 +94,7 @@ def site_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def traffic_report(spark: SparkSession, tables_dir: str, start: dt.date = START,
                    end: dt.date = END) -> DataFrame:
     """Requests against visitors per site, date and domain."""
-    return traffic.traffic_report(tables.request_counts(spark, tables_dir), _registry(spark, tables_dir),
+    return traffic.traffic_report(tables.request_counts(spark, tables_dir), _pages(spark, tables_dir),
                                   tables.visitor_responses(spark, tables_dir), start, end)
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from yieldwatch import config
 from yieldwatch.operators import domains, profiling
 from yieldwatch.session import run_dir
-from yieldwatch.sources import registry, tables
+from yieldwatch.sources import tables
 
 
 def site_domain_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every site and domain pair seen in revenue or request rows, with registry membership."""
     return domains.site_domain_map(tables.revenue_snapshots(spark, tables_dir), tables.request_counts(spark, tables_dir),
-                                   registry.site_registry(tables.registry_pages(spark, tables_dir)))
+                                   tables.registry_pages(spark, tables_dir))
 
 
 def shared_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def shared_domain_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_domains(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
                       end: dt.date = config.DEFAULT_END) -> DataFrame:
     """Registry domains without requests, and request domains the registry lacks."""
-    return domains.unmatched_domains(registry.site_registry(tables.registry_pages(spark, tables_dir)),
+    return domains.unmatched_domains(tables.registry_pages(spark, tables_dir),
                                      tables.request_counts(spark, tables_dir), start, end)
 
 

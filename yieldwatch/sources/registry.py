@@ -24,11 +24,7 @@ def site_registry(pages: DataFrame) -> DataFrame:
     row per page (its element count) is ordered globally to turn page order into
     position offsets.
     """
-    elements = pages.select(
-        "page",
-        F.posexplode(F.try_variant_get(parsed(F.col("body")), "$", "array<variant>")).alias("idx", "item"),
-    )
-    entries = elements.select("page", "idx", json_string_field(F.col("item"), "domain").alias("domain"))
+    entries = listed_entries(pages)
     sizes = entries.groupBy("page").agg(F.count("*").alias("n"))
     offsets = sizes.select(
         "page",
@@ -42,6 +38,21 @@ def site_registry(pages: DataFrame) -> DataFrame:
     )
 
 
+def listed_entries(pages: DataFrame) -> DataFrame:
+    """``(page, idx, domain)`` of every listed entry, unnumbered."""
+    elements = pages.select(
+        "page",
+        F.posexplode(F.try_variant_get(parsed(F.col("body")), "$", "array<variant>")).alias("idx", "item"),
+    )
+    return elements.select("page", "idx", json_string_field(F.col("item"), "domain").alias("domain"))
+
+
 def registered_domains(registry: DataFrame) -> DataFrame:
-    """Distinct non-null domains of the site list, exact strings."""
+    """Distinct non-null domains of the site list, exact strings.
+
+    Accepts the numbered list or the raw pages; membership needs no position,
+    so raw pages skip the numbering.
+    """
+    if "body" in registry.columns:
+        registry = listed_entries(registry)
     return registry.where(F.col("domain").isNotNull()).select("domain").distinct()
