@@ -33,13 +33,13 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6) if abs(value) < 1e12 else float(f"{value:.12g}")
+        return value
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if hasattr(value, "as_integer_ratio") and not isinstance(value, int):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
@@ -62,8 +62,27 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return list(df.columns), rows
 
 
+def _key(v):
+    if isinstance(v, float):
+        return (False, "float", round(v, 4))
+    if isinstance(v, tuple):
+        return (False, "tuple", tuple(_key(x) for x in v))
+    return (v is None, str(type(v)), v if v is not None else 0)
+
+
 def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple(_key(v) for v in row)
+
+
+def close(a, b) -> bool:
+    """Equal values, floats within a relative and absolute 1e-9 (summation order differs)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, sql: str, folder: str, ordered: bool = False):
@@ -76,5 +95,5 @@ def assert_same(df, sql: str, folder: str, ordered: bool = False):
         left = sorted(left, key=sort_key)
         right = sorted(right, key=sort_key)
     assert len(left) == len(right), (len(left), len(right))
-    mismatches = [(a, b) for a, b in zip(left, right) if a != b]
+    mismatches = [(a, b) for a, b in zip(left, right) if not close(a, b)]
     assert not mismatches, mismatches[:5]

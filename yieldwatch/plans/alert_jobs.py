@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldwatch import config
-from yieldwatch.operators import alerts, diagnostics, profitability, snapshots
+from yieldwatch.operators import alerts, breakdowns, diagnostics, profitability, snapshots
 from yieldwatch.sources import tables
 
 
@@ -164,3 +164,26 @@ def revenue_anomaly_detection(spark: SparkSession, tables_dir: str, start: dt.da
     """Site-days whose revenue or cost departs from the site's recent pattern."""
     costs, revenue = _facts(spark, tables_dir)
     return profitability.revenue_anomalies(costs, revenue, start, end)
+
+
+def campaign_daily_cost(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                        end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """Each campaign's cost in its site's latest snapshot, per local day."""
+    return breakdowns.campaign_daily_cost(tables.cost_snapshots(spark, tables_dir), start, end)
+
+
+def ad_unit_revenue_share(spark: SparkSession, tables_dir: str,
+                          day: dt.date = config.DEFAULT_REPORT_DAY) -> DataFrame:
+    """Each ad unit's revenue and share in its site's latest snapshot of ``day``."""
+    return breakdowns.ad_unit_revenue_share(tables.revenue_snapshots(spark, tables_dir), day)
+
+
+def site_domain_changes(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                        end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """Days on which a site's reported domain changed."""
+    return breakdowns.site_domain_changes(tables.revenue_snapshots(spark, tables_dir), start, end)
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site-days whose revenue was restated by a snapshot taken the next day."""
+    return breakdowns.revenue_restatements(tables.revenue_snapshots(spark, tables_dir))
