@@ -26,9 +26,20 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<site_id:bigint,domain:string,date:date,requests:bigint>" in text
 
 
-def test_latest_rows_limit_before_the_shuffle(spark, small_dir):
+def test_latest_rows_filter_in_place_when_the_key_table_is_small(spark, small_dir):
     text = plan(job("latest_snapshot_rows")(spark, small_dir))
-    assert "WindowGroupLimit" in text
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_latest_rows_fall_back_to_a_limited_window(spark, small_dir):
+    from yieldwatch.operators.snapshots import latest_snapshot_rows
+    from yieldwatch.sources import tables
+    import datetime as dt
+    rev = tables.revenue_snapshots(spark, small_dir)
+    big = latest_snapshot_rows(rev, dt.date(2024, 1, 15), max_broadcast_rows=1)
+    small = latest_snapshot_rows(rev, dt.date(2024, 1, 15))
+    assert "WindowGroupLimit" in plan(big)
+    assert sorted(map(tuple, big.collect())) == sorted(map(tuple, small.collect()))
 
 
 @pytest.mark.parametrize("name", reference_sql_names())

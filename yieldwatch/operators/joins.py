@@ -1,0 +1,24 @@
+"""Joins against small, computed tables, broadcast only when their size is checked.
+
+A per-key table computed from the data (one row per site, say) is usually
+small, but nothing bounds it in advance.  It is checkpointed to the shared
+folder, which computes it once; its row count is then read from the
+checkpoint, and it is broadcast only when that count is at most
+``max_rows``.  Otherwise the caller's other plan runs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from yieldwatch.session import ensure_checkpoint_dir
+
+# Rows of a computed key table that may be broadcast (a few tens of bytes each).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def materialize_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The table, checkpointed, when it has at most ``max_rows`` rows; else None."""
+    ensure_checkpoint_dir(table.sparkSession)
+    stored = table.checkpoint()
+    return stored if stored.count() <= max_rows else None
