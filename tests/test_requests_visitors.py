@@ -209,3 +209,17 @@ def test_selected_traffic_fills_only_chosen_sites(req, sites, resp):
     assert rows[(2, "b.example")] == 0 and rows[(1, "a.example")] is None
     with pytest.raises(ValueError):
         traffic.selected_traffic_report(req, sites, resp, DAY, DAY, [50])
+
+
+def test_site_filter(req, spark):
+    from yieldwatch.operators.requests import filter_sites
+    assert filter_sites(req, None).count() == req.count() == filter_sites(req, []).count()
+    assert {r.site_id for r in filter_sites(req, [1, 8, 8]).collect()} == {1, 8}
+    ids = spark.createDataFrame([(2,), (2,)], "site_id bigint")
+    assert filter_sites(req, ids).count() == 1
+
+
+def test_day_predicates_for_remote_reads():
+    from yieldwatch.sources.jdbc import day_predicates
+    assert day_predicates("date", dt.date(2024, 2, 28), dt.date(2024, 3, 1)) == [
+        "date = '2024-02-28'", "date = '2024-02-29'", "date = '2024-03-01'"]

@@ -152,6 +152,21 @@ def top_request_sites(requests: DataFrame, start: dt.date, end: dt.date, k: int
                  ["site_id", "total_requests"])
 
 
+def filter_sites(facts: DataFrame, sites=None) -> DataFrame:
+    """Keep the rows of the given sites: ``None`` or an empty list keeps every row.
+
+    ``sites`` is a list of ids (an ``IN`` filter, pushed into the scan) or a
+    DataFrame with a ``site_id`` column (a semi join, so repeated ids cannot
+    duplicate rows).
+    """
+    if sites is None:
+        return facts
+    if isinstance(sites, DataFrame):
+        return facts.join(sites.select("site_id"), "site_id", "left_semi")
+    ids = [int(s) for s in sites]
+    return facts.where(F.col("site_id").isin(ids)) if ids else facts
+
+
 def detail_for_sites(daily: DataFrame, sites: DataFrame) -> DataFrame:
     """Daily detail rows of the given sites, all their domains.
 
