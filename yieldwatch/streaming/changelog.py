@@ -41,13 +41,13 @@ def changelog_writer(path: str):
     return write
 
 
-def run_update_stream(aggregated: DataFrame, state_dir: str, name: str, available_now: bool = True,
-                      processing_time: str | None = None):
-    """Run an aggregating stream into its changelog; wait when it drains the input.
+def start_update_stream(aggregated: DataFrame, state_dir: str, name: str, available_now: bool = True,
+                        processing_time: str | None = None):
+    """Start an aggregating stream into its changelog and return the running query.
 
     With ``available_now`` the query processes what has arrived and stops,
     which suits scheduled runs; otherwise it keeps running on
-    ``processing_time`` and the caller owns the returned query.
+    ``processing_time``.
     """
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -56,12 +56,17 @@ def run_update_stream(aggregated: DataFrame, state_dir: str, name: str, availabl
         .queryName(f"{name}_{os.path.basename(state_dir.rstrip('/'))}")
     )
     if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
+        return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
+def run_update_stream(aggregated: DataFrame, state_dir: str, name: str):
+    """Run an aggregating stream over what has arrived, and wait for it."""
+    query = start_update_stream(aggregated, state_dir, name)
+    query.awaitTermination()
+    return query
+
+
 def current_table(spark: SparkSession, state_dir: str, name: str, keys: list[str],
                   schema: StructType) -> DataFrame:
     """The newest version of every key in a changelog (empty before the first batch)."""

@@ -17,7 +17,7 @@ from yieldwatch.functions.columns import local_date, snapshot_instant
 from yieldwatch.functions.json import fetch_succeeded
 from yieldwatch.operators.alerts import apply_alert_rule, figures_from_totals, round_money
 from yieldwatch.operators.visitors import day_bucket_sum
-from yieldwatch.streaming.changelog import current_table, file_stream, run_update_stream
+from yieldwatch.streaming.changelog import current_table, file_stream, run_update_stream, start_update_stream
 
 REQUEST_TOTALS = StructType([
     StructField("site_id", LongType()),
@@ -97,8 +97,11 @@ def streaming_low_revenue_alert(spark: SparkSession, landing_dir: str, state_dir
     cost_totals = costs.groupBy(
         "site_id", local_date("timestamp", tz).alias("date"), snapshot_instant("timestamp").alias("instant")
     ).agg(F.sum("cost").alias("cost"))
-    run_update_stream(revenue_totals, state_dir, "revenue_totals")
-    run_update_stream(cost_totals, state_dir, "cost_totals")
+    # Both streams run at once and share the cluster; the alert is read once both have drained.
+    queries = [start_update_stream(revenue_totals, state_dir, "revenue_totals"),
+               start_update_stream(cost_totals, state_dir, "cost_totals")]
+    for query in queries:
+        query.awaitTermination()
     rev = current_table(spark, state_dir, "revenue_totals", ["site_id", "date", "instant"], REVENUE_TOTALS)
     cost = current_table(spark, state_dir, "cost_totals", ["site_id", "date", "instant"], COST_TOTALS)
     figures = figures_from_totals(cost, rev, None, None, lookback_days=1)
