@@ -89,3 +89,20 @@ def test_batch_request_totals_match_streaming_shape(spark, small_dir):
     raw = tables.request_counts(spark, small_dir)
     daily = req_ops.requests_by_day(raw, dt.date(2000, 1, 1), dt.date(2100, 1, 1))
     assert daily.columns == list(jobs.REQUEST_TOTALS.names)
+
+
+def test_compacted_changelog_gives_the_same_table(spark, odd_dir, folders):
+    from yieldwatch.streaming.changelog import compact, current_table
+    staging, landing, state = folders
+    raw = tables.request_counts(spark, odd_dir)
+    move_files(landing, land_in_pieces(raw, staging, "a", 4, seed=11))
+    before = jobs.streaming_request_totals(spark, landing, state, max_files_per_trigger=1)
+    expected = sorted_rows(before)
+    keys = ["site_id", "date", "domain"]
+    assert compact(spark, state, "request_totals", keys, jobs.REQUEST_TOTALS, every=1) == 3
+    assert sorted_rows(current_table(spark, state, "request_totals", keys, jobs.REQUEST_TOTALS)) == expected
+    # Later batches are read on top of the snapshot.
+    move_files(landing, land_in_pieces(raw.limit(50), staging, "b", 1, seed=12))
+    after = jobs.streaming_request_totals(spark, landing, state)
+    batch = raw.unionByName(raw.limit(50)).where("requests > 0").groupBy("site_id", "date", "domain").sum("requests")
+    assert sorted_rows(after) == sorted_rows(batch)

@@ -67,16 +67,67 @@ def run_update_stream(aggregated: DataFrame, state_dir: str, name: str):
     return query
 
 
+def _newest_per_key(rows: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+    )
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str, name: str):
+    """``(rows, batch_id)`` of the newest compacted snapshot, or ``(None, -1)``."""
+    path = os.path.join(state_dir, name, "compacted")
+    try:
+        compacted = spark.read.parquet(path)
+    except Exception:  # nothing compacted yet
+        return None, -1
+    upto = compacted.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return compacted.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def current_table(spark: SparkSession, state_dir: str, name: str, keys: list[str],
                   schema: StructType) -> DataFrame:
-    """The newest version of every key in a changelog (empty before the first batch)."""
-    path = os.path.join(state_dir, name, "changelog")
-    values = [f.name for f in schema.fields if f.name not in keys]
+    """The newest version of every key: the latest snapshot plus the batches after it.
+
+    Batch folders are partitions of the changelog, so the batches a snapshot
+    already holds are pruned from the scan.
+    """
+    snapshot, upto = _latest_snapshot(spark, state_dir, name)
     try:
-        log = spark.read.parquet(path)
+        log = spark.read.parquet(os.path.join(state_dir, name, "changelog"))
+        log = log.where(F.col("batch_id") > upto)
     except Exception:  # no batch has been written yet
+        log = None
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot.select(*schema.names).withColumn("batch_id", F.lit(upto).cast("bigint")))
+    if log is not None:
+        parts.append(log.select(*schema.names, F.col("batch_id").cast("bigint")))
+    if not parts:
         return spark.createDataFrame([], schema)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
-    )
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _newest_per_key(rows, keys, schema)
+
+
+def compact(spark: SparkSession, state_dir: str, name: str, keys: list[str], schema: StructType,
+            every: int = 50) -> int | None:
+    """Fold the changelog into a snapshot once ``every`` batches have gathered since the last one.
+
+    The snapshot is written under ``compacted/upto=<last batch>``; nothing is
+    removed, and readers switch to the newest snapshot.  Returns the batch the
+    new snapshot covers, or None when none was written.
+    """
+    _snapshot, upto = _latest_snapshot(spark, state_dir, name)
+    try:
+        log = spark.read.parquet(os.path.join(state_dir, name, "changelog"))
+    except Exception:  # no batch yet
+        return None
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None or last - upto < every:
+        return None
+    table = current_table(spark, state_dir, name, keys, schema)
+    table.write.mode("overwrite").parquet(os.path.join(state_dir, name, "compacted", f"upto={int(last)}"))
+    return int(last)

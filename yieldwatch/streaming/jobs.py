@@ -17,7 +17,7 @@ from yieldwatch.functions.columns import local_date, snapshot_instant
 from yieldwatch.functions.json import fetch_succeeded
 from yieldwatch.operators.alerts import apply_alert_rule, figures_from_totals, round_money
 from yieldwatch.operators.visitors import day_bucket_sum
-from yieldwatch.streaming.changelog import current_table, file_stream, run_update_stream, start_update_stream
+from yieldwatch.streaming.changelog import compact, current_table, file_stream, run_update_stream, start_update_stream
 
 REQUEST_TOTALS = StructType([
     StructField("site_id", LongType()),
@@ -57,6 +57,7 @@ def streaming_request_totals(spark: SparkSession, landing_dir: str, state_dir: s
         F.sum("requests").alias("total_requests")
     )
     run_update_stream(totals, state_dir, "request_totals")
+    compact(spark, state_dir, "request_totals", ["site_id", "date", "domain"], REQUEST_TOTALS)
     return current_table(spark, state_dir, "request_totals", ["site_id", "date", "domain"], REQUEST_TOTALS)
 
 
@@ -73,6 +74,7 @@ def streaming_site_visitors(spark: SparkSession, landing_dir: str, state_dir: st
         F.max_by(F.struct("visitors", "response_id"), F.struct("fetched_at", "response_id")).alias("w")
     ).select("domain", "date", F.col("w.visitors").alias("visitors"), F.col("w.response_id").alias("response_id"))
     run_update_stream(newest, state_dir, "site_visitors")
+    compact(spark, state_dir, "site_visitors", ["domain", "date"], SITE_VISITORS)
     return current_table(spark, state_dir, "site_visitors", ["domain", "date"], SITE_VISITORS)
 
 
@@ -102,6 +104,8 @@ def streaming_low_revenue_alert(spark: SparkSession, landing_dir: str, state_dir
                start_update_stream(cost_totals, state_dir, "cost_totals")]
     for query in queries:
         query.awaitTermination()
+    compact(spark, state_dir, "revenue_totals", ["site_id", "date", "instant"], REVENUE_TOTALS)
+    compact(spark, state_dir, "cost_totals", ["site_id", "date", "instant"], COST_TOTALS)
     rev = current_table(spark, state_dir, "revenue_totals", ["site_id", "date", "instant"], REVENUE_TOTALS)
     cost = current_table(spark, state_dir, "cost_totals", ["site_id", "date", "instant"], COST_TOTALS)
     figures = figures_from_totals(cost, rev, None, None, lookback_days=1)
