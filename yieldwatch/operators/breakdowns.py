@@ -100,3 +100,21 @@ def revenue_restatements(revenue: DataFrame, divisor: float = config.REVENUE_DIV
         "site_id", "date", F.col("latest.instant").alias("restated_at"),
         before.alias("revenue_before"), after.alias("revenue_after"), (after - before).alias("change"),
     )
+
+
+def alert_campaigns(costs: DataFrame, revenue: DataFrame, day: dt.date,
+                    lookback_days: int = config.LOOKBACK_DAYS, max_revenue: float = config.MAX_REVENUE,
+                    exclude_site_zero: bool = config.EXCLUDE_SITE_ZERO,
+                    tz: str = config.BUSINESS_TZ) -> DataFrame:
+    """The campaigns of each low-revenue alert site of ``day``, with their cost and share.
+
+    ``alert_cost`` and ``alert_revenue`` are the site's rounded alert figures;
+    a site's campaign costs add up to its unrounded alert cost.
+    """
+    from yieldwatch.operators.alerts import alert_by_day, round_money
+
+    alert = round_money(alert_by_day(costs, revenue, day, day, lookback_days, max_revenue, exclude_site_zero, tz))
+    campaigns = campaign_daily_cost(costs, day, day, tz)
+    joined = alert.select("site_id", "date", "domain", F.col("cost").alias("alert_cost"),
+                          F.col("revenue").alias("alert_revenue")).join(campaigns, ["site_id", "date"])
+    return joined.select("site_id", "domain", "campaign_id", "cost", "share", "alert_cost", "alert_revenue")

@@ -91,3 +91,18 @@ def traffic_summary(report: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_requests"), F.lit(0)).cast("bigint").alias("total_requests"),
         F.coalesce(F.sum("visitors"), F.lit(0)).cast("bigint").alias("total_visitors"),
     )
+
+
+def domain_visitor_gap(requests: DataFrame, responses: DataFrame, start: dt.date, end: dt.date,
+                       min_requests: int = 1000) -> DataFrame:
+    """Site, day and domain with ad requests but a successful stats fetch of zero visitors.
+
+    A day with at least ``min_requests`` positive requests and a newest
+    successful day fetch reporting 0 visitors for its domain usually means the
+    analytics tag is missing from the pages, not that nobody came.
+    """
+    daily = requests_by_day(requests, start, end).where(F.col("total_requests") >= min_requests)
+    seen = daily_site_visitors(responses, start, end).where(F.col("visitors") == 0)
+    return daily.join(seen.select("domain", "date", "response_id"), ["domain", "date"]).select(
+        "site_id", "date", "domain", "total_requests", "response_id"
+    )

@@ -187,3 +187,9 @@ def site_domain_changes(spark: SparkSession, tables_dir: str, start: dt.date = c
 def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site-days whose revenue was restated by a snapshot taken the next day."""
     return breakdowns.revenue_restatements(tables.revenue_snapshots(spark, tables_dir))
+
+
+def alert_campaigns(spark: SparkSession, tables_dir: str, day: dt.date = config.DEFAULT_REPORT_DAY) -> DataFrame:
+    """The campaigns behind each low-revenue alert site of ``day``."""
+    costs, revenue = _facts(spark, tables_dir)
+    return breakdowns.alert_campaigns(costs, revenue, day)

@@ -124,3 +124,10 @@ def site_visitors_upsert(spark: SparkSession, tables_dir: str, table_path: str |
     """Merge the stored stats responses into a persisted visitors table and return it."""
     table_path = table_path or run_dir(spark, "site_visitors_upsert")
     return upsert_site_visitors(spark, table_path, tables.visitor_responses(spark, tables_dir))
+
+
+def domain_visitor_gap(spark: SparkSession, tables_dir: str, start: dt.date = START,
+                       end: dt.date = END) -> DataFrame:
+    """Domains with ad requests but a successful stats fetch of zero visitors, per day."""
+    return traffic.domain_visitor_gap(tables.request_counts(spark, tables_dir),
+                                      tables.visitor_responses(spark, tables_dir), start, end)
