@@ -5,7 +5,6 @@ drifted type fails at the scan instead of producing wrong sums downstream.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -86,6 +85,3 @@ FETCHED_RESPONSE = StructType([
     StructField("status", IntegerType()),
     StructField("body", StringType()),
 ])
-
-QUARANTINE_REASON = StructField("reason", StringType())
-FLAG = BooleanType()
