@@ -144,3 +144,23 @@ def revenue_anomalies(costs: DataFrame, revenue: DataFrame, start: dt.date, end:
         "site_id", "date", "cost", "revenue", "history_days", "revenue_mean", "revenue_z", "cost_mean", "cost_z",
         reason.alias("reasons"),
     )
+
+
+def site_margin_trend(costs: DataFrame, revenue: DataFrame, start: dt.date, end: dt.date,
+                      days: int = 7, tz: str = config.BUSINESS_TZ) -> DataFrame:
+    """Per site and day: margin over the last ``days`` days and over the ``days`` before.
+
+    Both sums run over calendar days (a range window on the day number), so
+    days without figures count as nothing rather than shifting the window.
+    ``change`` is the recent sum minus the earlier one; sorting by it ranks
+    sites by how fast their margin deteriorates.  The window runs over each
+    site's daily series, one row per day.
+    """
+    daily = site_daily_profitability(costs, revenue, start, end, tz)
+    day_number = F.unix_date(F.col("date"))
+    by_site = Window.partitionBy("site_id").orderBy(day_number)
+    recent = F.sum("margin").over(by_site.rangeBetween(-(days - 1), 0))
+    earlier = F.sum("margin").over(by_site.rangeBetween(-(2 * days - 1), -days))
+    return daily.select(
+        "site_id", "date", recent.alias("margin_recent"), earlier.alias("margin_earlier")
+    ).withColumn("change", F.col("margin_recent") - F.col("margin_earlier"))

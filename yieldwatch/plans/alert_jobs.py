@@ -193,3 +193,10 @@ def alert_campaigns(spark: SparkSession, tables_dir: str, day: dt.date = config.
     """The campaigns behind each low-revenue alert site of ``day``."""
     costs, revenue = _facts(spark, tables_dir)
     return breakdowns.alert_campaigns(costs, revenue, day)
+
+
+def site_margin_trend(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                      end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """Rolling 7-day margin per site and day, against the 7 days before."""
+    costs, revenue = _facts(spark, tables_dir)
+    return profitability.site_margin_trend(costs, revenue, start, end)
