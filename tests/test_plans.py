@@ -42,7 +42,11 @@ def test_latest_rows_fall_back_to_a_limited_window(spark, small_dir):
     assert sorted(map(tuple, big.collect())) == sorted(map(tuple, small.collect()))
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+WITHOUT_SQL = ["alert_digest", "day_sample_rows", "table_preview", "approx_request_quantiles",
+               "approx_daily_distinct_counts", "revenue_anomaly_detection"]
+
+
+@pytest.mark.parametrize("name", reference_sql_names() + WITHOUT_SQL)
 def test_no_python_and_no_cartesian_product(spark, small_dir, name):
     text = plan(job(name)(spark, small_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):

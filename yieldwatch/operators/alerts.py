@@ -209,32 +209,46 @@ def chronic_low_revenue_sites(costs: DataFrame, revenue: DataFrame, start: dt.da
     )
 
 
+def entry_type(alert: DataFrame) -> str:
+    """Type of one digest sample entry: sort keys, then the row itself."""
+    fields = {f.name: f.dataType.simpleString() for f in alert.schema.fields}
+    row = ",".join(f"{c}:{fields[c]}" for c in ("site_id", "domain", "cost", "revenue"))
+    return (f"struct<k_revenue:{fields['revenue']},k_cost:{fields['cost']},"
+            f"k_site:{fields['site_id']},row:struct<{row}>>")
+
+
 def alert_digest(alert: DataFrame, day: dt.date, max_revenue: float = config.MAX_REVENUE,
                  mentions: list[str] | None = None, report_name: str = config.ALERT_REPORT_NAME,
                  sample_size: int = config.DIGEST_SAMPLE) -> DataFrame:
     """One message row summarising a day's alert; no row when the alert is empty.
 
     ``alert`` holds rounded alert rows.  The sample keeps the first
-    ``sample_size`` rows in alert order; only those rows reach the single task
-    that builds the array, whatever the size of the alert.
+    ``sample_size`` rows in alert order.  One global aggregation counts every
+    alert row (combined per partition) and collects only the head's rows, so
+    the single task that builds the array sees at most ``sample_size``
+    entries, whatever the size of the alert.
     """
     mentions = list(mentions or [])
-    head = alert.orderBy(F.col("revenue").asc(), F.col("cost").desc(), F.col("site_id").asc()).limit(sample_size)
-    sample = head.agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("revenue").alias("k_revenue"),
-            (-F.col("cost")).alias("k_cost"),
-            F.col("site_id").alias("k_site"),
-            F.struct("site_id", "domain", "cost", "revenue").alias("row"),
-        ))).alias("entries")
-    ).select(F.transform("entries", lambda e: e["row"]).alias("sample"))
-    count = alert.agg(F.count("*").alias("n_sites"))
+    order = [F.col("revenue").asc(), F.col("cost").desc(), F.col("site_id").asc()]
+    entry = F.struct(
+        F.col("revenue").alias("k_revenue"),
+        (-F.col("cost")).alias("k_cost"),
+        F.col("site_id").alias("k_site"),
+        F.struct("site_id", "domain", "cost", "revenue").alias("row"),
+    )
+    # Every alert row is counted; only the head's rows carry an entry to collect.
+    counted = alert.select(F.lit(1).alias("counted"), F.lit(None).cast(entry_type(alert)).alias("entry"))
+    head = alert.orderBy(*order).limit(sample_size).select(F.lit(0).alias("counted"), entry.alias("entry"))
+    summary = counted.unionByName(head).agg(
+        F.sum("counted").alias("n_sites"),
+        F.sort_array(F.collect_list("entry")).alias("entries"),
+    )
     mention_col = F.array(*[F.lit(m) for m in mentions]).cast("array<string>")
-    digest = count.crossJoin(sample).where(F.col("n_sites") > 0).select(
+    digest = summary.where(F.col("n_sites") > 0).select(
         F.lit(day).cast("date").alias("report_date"),
-        "n_sites",
+        F.col("n_sites").cast("bigint").alias("n_sites"),
         F.lit(float(max_revenue)).alias("max_revenue"),
-        "sample",
+        F.transform("entries", lambda e: e["row"]).alias("sample"),
         mention_col.alias("mentions"),
         F.lit(report_name).alias("report_name"),
     )
