@@ -8,9 +8,10 @@ domain of a lookback window of stored dates ending on D, else ``'unknown'``.
 
 All figures are computed for a range of report days at once, keyed by
 ``(site_id, date)``, so the daily alert, a backfill, the day-over-day changes
-and the chronic-site report share one plan shape: two small per-day
-aggregates and two equi-joins on the same key, with no shuffle of raw rows
-beyond the map-side-combined snapshot totals.
+and the chronic-site report share one plan shape: one scan per table, two
+small per-day aggregates (cost, and revenue with its fallback domain) and
+one equi-join on the key both are already partitioned by, with no shuffle of
+raw rows beyond the map-side-combined snapshot totals.
 """
 
 from __future__ import annotations
