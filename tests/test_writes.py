@@ -88,14 +88,15 @@ def test_ingest_quarantines_and_replaces_only_reloaded_days(spark, odd_dir, tmp_
     out = str(tmp_path)
     valid = ingest_jobs.ingest_request_counts(spark, odd_dir, out)
     raw = tables.request_counts(spark, odd_dir)
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    bad = spark.read.parquet(ingest.quarantine_path(out))
     assert valid.count() + bad.count() == raw.count()
-    assert bad.where("reason is null").count() == 0
+    assert bad.where("reason is null").count() == 0 and bad.count() > 0
+    assert valid.columns == raw.columns
     # Reload one day from a smaller input: only that day changes.
     one_day = raw.where("date = '2024-01-15'").limit(3)
+    ingest.write_checked(ingest.request_tagged(one_day), out, "date")
+    after = spark.read.parquet(ingest.valid_path(out))
     good, _ = ingest.request_split(one_day)
-    ingest.write_partitioned(good, os.path.join(out, "table"), "date")
-    after = spark.read.parquet(os.path.join(out, "table"))
     assert after.where("date = '2024-01-15'").count() == good.count()
     assert after.where("date = '2024-01-16'").count() == valid.where("date = '2024-01-16'").count()
 

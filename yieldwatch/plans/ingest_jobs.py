@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldwatch import schemas
@@ -11,31 +9,27 @@ from yieldwatch.session import run_dir
 from yieldwatch.sources import ingest, tables
 
 
-def _run(spark: SparkSession, valid: DataFrame, quarantined: DataFrame, out_dir: str, partition_column: str,
-         schema, columns: list[str]) -> DataFrame:
-    table = os.path.join(out_dir, "table")
-    ingest.write_partitioned(valid, table, partition_column)
-    ingest.write_partitioned(quarantined, os.path.join(out_dir, "quarantine"), partition_column)
-    return spark.read.schema(schema).parquet(table).select(*columns)
+def _run(spark: SparkSession, tagged: DataFrame, out_dir: str, partition_column: str, schema) -> DataFrame:
+    ingest.write_checked(tagged, out_dir, partition_column)
+    return spark.read.schema(schema).parquet(ingest.valid_path(out_dir)).select(*schema.names)
 
 
 def ingest_revenue_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load revenue snapshots, quarantine invalid rows, write by ``date``; return the table."""
+    """Load revenue snapshots, quarantine invalid rows, write by ``date``; return the valid table."""
     out_dir = out_dir or run_dir(spark, "ingest_revenue_snapshots")
-    valid, bad = ingest.revenue_split(tables.revenue_snapshots(spark, tables_dir))
-    return _run(spark, valid, bad, out_dir, "date", schemas.REVENUE_SNAPSHOTS, schemas.REVENUE_SNAPSHOTS.names)
+    tagged = ingest.revenue_tagged(tables.revenue_snapshots(spark, tables_dir))
+    return _run(spark, tagged, out_dir, "date", schemas.REVENUE_SNAPSHOTS)
 
 
 def ingest_cost_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load cost snapshots with their local day, quarantine invalid rows, write by ``local_date``."""
     out_dir = out_dir or run_dir(spark, "ingest_cost_snapshots")
-    valid, bad = ingest.cost_split(tables.cost_snapshots(spark, tables_dir))
-    schema = schemas.INGESTED_COSTS
-    return _run(spark, valid, bad, out_dir, "local_date", schema, schema.names)
+    tagged = ingest.cost_tagged(tables.cost_snapshots(spark, tables_dir))
+    return _run(spark, tagged, out_dir, "local_date", schemas.INGESTED_COSTS)
 
 
 def ingest_request_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load request rows, quarantine unusable rows, write by ``date``; return the table."""
+    """Load request rows, quarantine unusable rows, write by ``date``; return the valid table."""
     out_dir = out_dir or run_dir(spark, "ingest_request_counts")
-    valid, bad = ingest.request_split(tables.request_counts(spark, tables_dir))
-    return _run(spark, valid, bad, out_dir, "date", schemas.REQUEST_COUNTS, schemas.REQUEST_COUNTS.names)
+    tagged = ingest.request_tagged(tables.request_counts(spark, tables_dir))
+    return _run(spark, tagged, out_dir, "date", schemas.REQUEST_COUNTS)

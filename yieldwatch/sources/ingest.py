@@ -1,9 +1,11 @@
 """Ingest raw snapshot and request files into date-partitioned tables.
 
-Rows are read with the declared schema, checked, and split: valid rows are
-written unchanged (repeated rows stay repeated, since snapshot and request rows
-add up) into a table partitioned by day; invalid rows go to a quarantine table
-with the reason.  Both writes use dynamic partition overwrite, so reloading a
+Rows are read with the declared schema and checked; each row gets the reason
+it is invalid, or none.  One job then writes every row, partitioned by
+validity and day: ``rows/valid=true`` is the table of valid rows, unchanged
+(repeated rows stay repeated, since snapshot and request rows add up), and
+``rows/valid=false`` the quarantine with each row's reason.  The raw input is
+thus scanned once.  The write uses dynamic partition overwrite, so reloading a
 range of days replaces exactly those days and leaves the others alone.
 """
 
@@ -72,6 +74,43 @@ def request_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_rows(raw, request_checks())
 
 
+def tagged_rows(raw: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
+    """Every raw row with ``reason`` (null when valid) and the boolean ``valid``."""
+    return with_reason(raw, checks).withColumn("valid", F.col("reason").isNull())
+
+
+def revenue_tagged(raw: DataFrame) -> DataFrame:
+    return tagged_rows(raw, revenue_checks())
+
+
+def cost_tagged(raw: DataFrame, tz: str = config.BUSINESS_TZ) -> DataFrame:
+    return tagged_rows(raw.withColumn("local_date", local_date("timestamp", tz)), cost_checks())
+
+
+def request_tagged(raw: DataFrame) -> DataFrame:
+    return tagged_rows(raw, request_checks())
+
+
+def valid_path(out_dir: str) -> str:
+    """Folder of the valid rows' table, partitioned by day."""
+    return f"{out_dir.rstrip('/')}/rows/valid=true"
+
+
+def quarantine_path(out_dir: str) -> str:
+    """Folder of the quarantined rows, with their reason, partitioned by day."""
+    return f"{out_dir.rstrip('/')}/rows/valid=false"
+
+
+def write_checked(tagged: DataFrame, out_dir: str, partition_column: str) -> None:
+    """Write valid and quarantined rows in one job, by validity and day."""
+    (
+        tagged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("valid", partition_column)
+        .parquet(f"{out_dir.rstrip('/')}/rows")
+    )
+
+
 def write_partitioned(rows: DataFrame, path: str, partition_column: str) -> None:
     """Write rows partitioned by day, replacing only the days present in ``rows``.
 
