@@ -223,3 +223,28 @@ def test_day_predicates_for_remote_reads():
     from yieldwatch.sources.jdbc import day_predicates
     assert day_predicates("date", dt.date(2024, 2, 28), dt.date(2024, 3, 1)) == [
         "date = '2024-02-28'", "date = '2024-02-29'", "date = '2024-03-01'"]
+
+
+def test_request_starts_and_stops(spark):
+    rows = requests(spark, [
+        (1, "a.example", "2024-01-13", 5),      # the day before the range is compared too
+        (1, "a.example", "2024-01-14", 5),
+        (1, "m.a.example", "2024-01-16", 7),    # back after a one-day gap, another domain
+        (2, "b.example", "2024-01-14", 3),
+        (2, "b.example", "2024-01-15", -3),     # only a correction: no requests that day
+        (2, "b.example", "2024-01-15", None),
+        (3, "c.example", "2024-01-13", 1),
+        (3, "c.example", "2024-01-14", 0),      # zero counts as none
+        (4, "d.example", "2024-01-16", 2),      # last day of the range: no stop reported after it
+        (4, "d.example", "2024-01-16", 2),      # repeated row adds up
+    ])
+    got = collect(req_ops.site_request_changes(rows, dt.date(2024, 1, 14), dt.date(2024, 1, 16)),
+                  ["site_id", "date"])
+    assert got == [
+        (1, dt.date(2024, 1, 15), "stopped", 5, None),
+        (1, dt.date(2024, 1, 16), "started", None, 7),
+        (2, dt.date(2024, 1, 14), "started", None, 3),
+        (2, dt.date(2024, 1, 15), "stopped", 3, None),
+        (3, dt.date(2024, 1, 14), "stopped", 1, None),
+        (4, dt.date(2024, 1, 16), "started", None, 4),
+    ]

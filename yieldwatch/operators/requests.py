@@ -36,6 +36,34 @@ def requests_by_day(requests: DataFrame, start: dt.date, end: dt.date) -> DataFr
     )
 
 
+def site_request_changes(requests: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Site-days of ``start..end`` whose ad requests started or stopped.
+
+    ``started``: the site has positive request rows that day and none the
+    calendar day before; ``stopped``: it had some the day before and none that
+    day.  A stop usually means a broken ad tag, a start a new or repaired one.
+    The day before ``start`` is read so the first day is compared as well.
+
+    Each side is the per-(site, day) total, combined on the map side, so a
+    site holding many rows is one row per day before the join; the day-shifted
+    copy is joined back on ``(site_id, date)``.
+    """
+    daily = positive_requests(requests, start - dt.timedelta(days=1), end).groupBy("site_id", "date").agg(
+        F.sum("requests").alias("requests_after")
+    )
+    day_before = daily.select(
+        "site_id", F.date_add("date", 1).alias("date"), F.col("requests_after").alias("requests_before")
+    )
+    joined = daily.join(day_before, ["site_id", "date"], "full_outer")
+    in_range = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    change = (
+        F.when(F.col("requests_before").isNull(), F.lit("started"))
+        .when(F.col("requests_after").isNull(), F.lit("stopped"))
+    )
+    return joined.where(in_range).select("site_id", "date", change.alias("change"),
+                                         "requests_before", "requests_after").where(F.col("change").isNotNull())
+
+
 def pairs_from_daily(daily: DataFrame) -> DataFrame:
     """Per ``(site_id, domain)``: total requests and number of days with data."""
     return daily.groupBy("site_id", "domain").agg(

@@ -32,6 +32,12 @@ def site_totals(spark: SparkSession, tables_dir: str, start: dt.date = START, en
     return requests.site_totals(tables.request_counts(spark, tables_dir), start, end, label_by)
 
 
+def site_request_changes(spark: SparkSession, tables_dir: str, start: dt.date = START,
+                         end: dt.date = END) -> DataFrame:
+    """Site-days whose ad requests started or stopped against the day before."""
+    return requests.site_request_changes(tables.request_counts(spark, tables_dir), start, end)
+
+
 def request_summary(spark: SparkSession, tables_dir: str, start: dt.date = START,
                     end: dt.date = END) -> DataFrame:
     """One-row summary of the per-pair totals."""
