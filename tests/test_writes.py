@@ -8,6 +8,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import collect, responses
 from yieldwatch.plans import ingest_jobs, reports
@@ -85,20 +86,35 @@ def test_request_reports_write_dated_files(spark, small_dir, tmp_path):
 
 
 def test_ingest_quarantines_and_replaces_only_reloaded_days(spark, odd_dir, tmp_path):
+    from yieldwatch import schemas
     out = str(tmp_path)
+    schema = schemas.REQUEST_COUNTS
     valid = ingest_jobs.ingest_request_counts(spark, odd_dir, out)
     raw = tables.request_counts(spark, odd_dir)
-    bad = spark.read.parquet(ingest.quarantine_path(out))
+    bad = ingest.read_quarantine(spark, out, schema)
     assert valid.count() + bad.count() == raw.count()
-    assert bad.where("reason is null").count() == 0 and bad.count() > 0
+    assert bad.count() > 0
     assert valid.columns == raw.columns
     # Reload one day from a smaller input: only that day changes.
     one_day = raw.where("date = '2024-01-15'").limit(3)
     ingest.write_checked(ingest.request_tagged(one_day), out, "date")
-    after = spark.read.parquet(ingest.valid_path(out))
+    after = ingest.read_valid(spark, out, schema)
     good, _ = ingest.request_split(one_day)
     assert after.where("date = '2024-01-15'").count() == good.count()
     assert after.where("date = '2024-01-16'").count() == valid.where("date = '2024-01-16'").count()
+    # A reload whose rows are all invalid empties the day's table and replaces its quarantine.
+    broken = raw.where("date = '2024-01-16'").withColumn("requests", F.lit(None).cast("bigint"))
+    assert broken.count() > 0
+    ingest.write_checked(ingest.request_tagged(broken), out, "date")
+    assert ingest.read_valid(spark, out, schema).where("date = '2024-01-16'").count() == 0
+    quarantined = ingest.read_quarantine(spark, out, schema).where("date = '2024-01-16'")
+    assert quarantined.count() == broken.count()
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= {"null requests", "null site_id"}
+    # A reload whose rows are all valid empties the day's quarantine.
+    fixed = raw.where("date = '2024-01-16' and requests is not null and site_id is not null")
+    ingest.write_checked(ingest.request_tagged(fixed), out, "date")
+    assert ingest.read_quarantine(spark, out, schema).where("date = '2024-01-16'").count() == 0
+    assert ingest.read_valid(spark, out, schema).where("date = '2024-01-16'").count() == fixed.count()
 
 
 def test_cost_ingest_adds_the_local_day(spark, tmp_path):

@@ -11,7 +11,7 @@ from yieldwatch.sources import ingest, tables
 
 def _run(spark: SparkSession, tagged: DataFrame, out_dir: str, partition_column: str, schema) -> DataFrame:
     ingest.write_checked(tagged, out_dir, partition_column)
-    return spark.read.schema(schema).parquet(ingest.valid_path(out_dir)).select(*schema.names)
+    return ingest.read_valid(spark, out_dir, schema)
 
 
 def ingest_revenue_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,18 +1,24 @@
 """Ingest raw snapshot and request files into date-partitioned tables.
 
 Rows are read with the declared schema and checked; each row gets the reason
-it is invalid, or none.  One job then writes every row, partitioned by
-validity and day: ``rows/valid=true`` is the table of valid rows, unchanged
-(repeated rows stay repeated, since snapshot and request rows add up), and
-``rows/valid=false`` the quarantine with each row's reason.  The raw input is
-thus scanned once.  The write uses dynamic partition overwrite, so reloading a
-range of days replaces exactly those days and leaves the others alone.
+it is invalid, or none.  One job then writes every row, partitioned by day,
+into ``rows``: the valid rows unchanged (repeated rows stay repeated, since
+snapshot and request rows add up) and the quarantined ones with their reason.
+The raw input is thus scanned once.  Within each task the rows are sorted by
+day and reason, valid rows first, so valid and quarantined rows fill separate
+Parquet row groups and a reader of either side skips the other's groups.
+
+The write uses dynamic partition overwrite.  Because a day's valid and
+quarantined rows share the day's partition, reloading a range of days
+replaces exactly those days, both sides at once, and leaves the others alone;
+a retried job cannot double rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from yieldwatch import config
 from yieldwatch.functions.columns import local_date
@@ -75,8 +81,8 @@ def request_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def tagged_rows(raw: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
-    """Every raw row with ``reason`` (null when valid) and the boolean ``valid``."""
-    return with_reason(raw, checks).withColumn("valid", F.col("reason").isNull())
+    """Every raw row with ``reason``: null when valid, else the first failed check."""
+    return with_reason(raw, checks)
 
 
 def revenue_tagged(raw: DataFrame) -> DataFrame:
@@ -91,26 +97,37 @@ def request_tagged(raw: DataFrame) -> DataFrame:
     return tagged_rows(raw, request_checks())
 
 
-def valid_path(out_dir: str) -> str:
-    """Folder of the valid rows' table, partitioned by day."""
-    return f"{out_dir.rstrip('/')}/rows/valid=true"
-
-
-def quarantine_path(out_dir: str) -> str:
-    """Folder of the quarantined rows, with their reason, partitioned by day."""
-    return f"{out_dir.rstrip('/')}/rows/valid=false"
+def rows_path(out_dir: str) -> str:
+    """Folder of the ingested rows, valid and quarantined, partitioned by day."""
+    return f"{out_dir.rstrip('/')}/rows"
 
 
 def write_checked(tagged: DataFrame, out_dir: str, partition_column: str) -> None:
-    """Write valid and quarantined rows in one job, by validity and day."""
+    """Write valid and quarantined rows in one job, replacing the days present in ``tagged``."""
     (
-        tagged.write.mode("overwrite")
+        tagged.sortWithinPartitions(partition_column, F.col("reason").asc_nulls_first())
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("valid", partition_column)
-        .parquet(f"{out_dir.rstrip('/')}/rows")
+        .partitionBy(partition_column)
+        .parquet(rows_path(out_dir))
     )
 
 
+def _ingested(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    with_reason_column = StructType(schema.fields + [StructField("reason", StringType())])
+    return spark.read.schema(with_reason_column).parquet(rows_path(out_dir))
+
+
+def read_valid(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The table of valid rows, with the columns of ``schema``."""
+    return _ingested(spark, out_dir, schema).where(F.col("reason").isNull()).select(*schema.names)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The quarantined rows, with the columns of ``schema`` and their ``reason``."""
+    return _ingested(spark, out_dir, schema).where(F.col("reason").isNotNull())
+
+
 def write_partitioned(rows: DataFrame, path: str, partition_column: str) -> None:
     """Write rows partitioned by day, replacing only the days present in ``rows``.
 
