@@ -52,3 +52,54 @@ def test_no_python_and_no_cartesian_product(spark, small_dir, name):
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+# Operators that shrink a partition before its rows leave the task: partial aggregates and limits.
+MAP_SIDE_REDUCERS = {"HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit", "LocalLimit"}
+
+
+def _children(node) -> list:
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _reaches_raw_rows(node) -> bool:
+    """True when a path from ``node`` reaches a file scan without passing a reducer or an exchange."""
+    name = node.nodeName()
+    if name in MAP_SIDE_REDUCERS or name in ("Exchange", "BroadcastExchange"):
+        return False
+    if name.startswith("Scan") and "ExistingRDD" not in name:
+        return True
+    return any(_reaches_raw_rows(child) for child in _children(node))
+
+
+def raw_row_shuffles(node) -> list[str]:
+    """Shuffles whose input holds raw scanned rows, not yet combined on the map side."""
+    found = []
+    if node.nodeName() == "Exchange" and _reaches_raw_rows(_children(node)[0]):
+        found.append(node.toString().splitlines()[0])
+    for child in _children(node):
+        found.extend(raw_row_shuffles(child))
+    return found
+
+
+@pytest.fixture
+def planned_without_aqe(spark):
+    """Plan with adaptive execution off, so the physical plan shows every exchange up front."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield spark
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_raw_shuffle_detector_sees_a_raw_repartition(planned_without_aqe, small_dir):
+    from yieldwatch.sources import tables
+    rows = tables.request_counts(planned_without_aqe, small_dir)
+    assert raw_row_shuffles(rows.repartition("site_id")._jdf.queryExecution().executedPlan())
+    assert not raw_row_shuffles(rows.groupBy("site_id").count()._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("name", reference_sql_names() + WITHOUT_SQL)
+def test_rows_are_combined_before_any_shuffle(planned_without_aqe, small_dir, name):
+    # A key holding a large share of the rows then reaches the shuffle as a few partial rows.
+    df = job(name)(planned_without_aqe, small_dir)
+    assert raw_row_shuffles(df._jdf.queryExecution().executedPlan()) == []
