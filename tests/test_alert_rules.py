@@ -152,3 +152,19 @@ def test_digest_is_empty_without_alert_sites(spark, facts):
     c, r = facts
     empty = alerts.low_revenue_alert(c, r, dt.date(2023, 6, 1))
     assert alerts.alert_digest(empty, dt.date(2023, 6, 1)).count() == 0
+
+
+def test_weekly_summary_weeks_start_on_monday(spark):
+    from yieldwatch.operators.profitability import weekly_portfolio_summary
+    card = spark.createDataFrame([
+        (1, dt.date(2024, 1, 14), 2.0, 5.0, 1000, None),   # a Sunday: the week of Monday the 8th
+        (1, dt.date(2024, 1, 15), 1.0, 3.0, 0, None),      # a Monday starts a new week
+        (2, dt.date(2024, 1, 21), 0.0, 1.0, 0, 7),         # the Sunday of the same week
+        (2, dt.date(2024, 1, 22), 4.0, 0.0, 2000, 3),
+    ], "site_id bigint, date date, cost double, revenue double, total_requests bigint, visitors bigint")
+    got = collect(weekly_portfolio_summary(card), ["week_start"])
+    assert got == [
+        (dt.date(2024, 1, 8), 1, 1, 2.0, 5.0, 3.0, 1000, None, 5.0),
+        (dt.date(2024, 1, 15), 2, 2, 1.0, 4.0, 3.0, 0, 7, None),
+        (dt.date(2024, 1, 22), 1, 1, 4.0, 0.0, -4.0, 2000, 3, 0.0),
+    ]

@@ -97,6 +97,34 @@ def site_daily_scorecard(costs: DataFrame, revenue: DataFrame, requests: DataFra
     )
 
 
+def weekly_portfolio_summary(scorecard: DataFrame) -> DataFrame:
+    """The daily scorecard rolled up by calendar week, Monday first, for the weekly review.
+
+    Only the scorecard's days count, so a week cut by the range is partial;
+    ``n_days`` says how many of its days have rows.  ``visitors`` is null when
+    no site-day of the week has visitors, and ``revenue_per_1000_requests`` is
+    null when the week has no positive requests.  The scorecard has one row
+    per site and day, so this is one small aggregation (a handful of rows per
+    task) whatever the size of the raw tables.
+    """
+    week = F.date_sub(F.col("date"), F.weekday(F.col("date"))).alias("week_start")
+    weekly = scorecard.groupBy(week).agg(
+        F.count_distinct("date").alias("n_days"),
+        F.count_distinct("site_id").alias("n_sites"),
+        F.sum("cost").alias("cost"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("total_requests").cast("bigint").alias("total_requests"),
+        F.sum("visitors").cast("bigint").alias("visitors"),
+    )
+    return weekly.select(
+        "week_start", "n_days", "n_sites", "cost", "revenue",
+        (F.col("revenue") - F.col("cost")).alias("margin"),
+        "total_requests", "visitors",
+        F.when(F.col("total_requests") > 0,
+               F.col("revenue") * F.lit(1000.0) / F.col("total_requests")).alias("revenue_per_1000_requests"),
+    )
+
+
 def revenue_anomalies(costs: DataFrame, revenue: DataFrame, start: dt.date, end: dt.date,
                       baseline_days: int = 14, min_history: int = 7, z_threshold: float = 3.0,
                       drop_ratio: float = 0.5, tz: str = config.BUSINESS_TZ) -> DataFrame:

@@ -159,6 +159,12 @@ def site_daily_scorecard(spark: SparkSession, tables_dir: str, start: dt.date =
                                               tables.visitor_responses(spark, tables_dir), start, end)
 
 
+def weekly_portfolio_summary(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                             end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """Portfolio cost, revenue, margin, requests and visitors per calendar week."""
+    return profitability.weekly_portfolio_summary(site_daily_scorecard(spark, tables_dir, start, end))
+
+
 def revenue_anomaly_detection(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
                               end: dt.date = config.DEFAULT_END) -> DataFrame:
     """Site-days whose revenue or cost departs from the site's recent pattern."""
