@@ -248,3 +248,31 @@ def test_request_starts_and_stops(spark):
         (3, dt.date(2024, 1, 14), "stopped", 1, None),
         (4, dt.date(2024, 1, 16), "started", None, 4),
     ]
+
+
+def test_visitor_drops_against_the_previous_week(spark):
+    def day(rid, domain, date, visitors, status=200, fetched="12:00:00"):
+        body = day_body([(date, visitors)]) if status == 200 else "error"
+        return (rid, domain, "day", date, date, f"{date} {fetched}", status, body)
+
+    rows = [day(i, "a.example", f"2024-01-{i:02d}", 100) for i in range(1, 8)]
+    rows += [
+        day(20, "a.example", "2024-01-08", 49),                          # below half of 100: flagged
+        day(21, "a.example", "2024-01-09", 500, status=503, fetched="13:00:00"),  # a failed refetch is ignored
+        day(22, "a.example", "2024-01-09", 10),                          # mean now (6*100 + 49) / 7
+        day(30, "b.example", "2024-01-05", 100),
+        day(31, "b.example", "2024-01-06", 100),
+        day(32, "b.example", "2024-01-07", 100),
+        day(33, "b.example", "2024-01-08", 0),                           # only three earlier days: no baseline
+        day(40, "c.example", "2024-01-01", 100),
+        day(41, "c.example", "2024-01-02", 100),
+        day(42, "c.example", "2024-01-03", 100),
+        day(43, "c.example", "2024-01-04", 100),
+        day(44, "c.example", "2024-01-05", 50),                          # exactly half: not below
+    ]
+    got = collect(visitors.visitor_drops(responses(spark, rows), dt.date(2024, 1, 2), dt.date(2024, 1, 9)),
+                  ["domain", "date"])
+    assert got == [
+        ("a.example", dt.date(2024, 1, 8), 49, 7, 100.0),
+        ("a.example", dt.date(2024, 1, 9), 10, 7, (600 + 49) / 7),
+    ]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldwatch import config
@@ -160,6 +160,33 @@ def daily_site_visitors(responses: DataFrame, start: dt.date | None = None,
     )
 
 
+def visitor_drops(responses: DataFrame, start: dt.date, end: dt.date, baseline_days: int = 7,
+                  min_history: int = 4, drop_ratio: float = 0.5) -> DataFrame:
+    """Domain-days of ``start..end`` whose visitors fell below ``drop_ratio`` of the recent mean.
+
+    Each day's visitors come from the newest successful day fetch.  The
+    baseline is the mean over the domain's fetched days among the previous
+    ``baseline_days`` calendar days (the day itself excluded); a day needs at
+    least ``min_history`` of them.  Such a drop with steady ad requests points
+    at lost traffic or a broken analytics tag.  The window runs over each
+    domain's daily series (one row per day), whatever the number of raw
+    responses.
+    """
+    series = daily_site_visitors(responses, start - dt.timedelta(days=baseline_days), end)
+    before = Window.partitionBy("domain").orderBy(F.unix_date("date")).rangeBetween(-baseline_days, -1)
+    based = series.select(
+        "domain", "date", "visitors",
+        F.count("visitors").over(before).alias("baseline_days"),
+        F.sum("visitors").over(before).alias("baseline_sum"),
+    )
+    dropped = F.col("visitors") * F.col("baseline_days") < F.col("baseline_sum") * F.lit(drop_ratio)
+    in_range = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return based.where(in_range & (F.col("baseline_days") >= min_history) & dropped).select(
+        "domain", "date", "visitors", "baseline_days",
+        (F.col("baseline_sum") / F.col("baseline_days")).alias("baseline_mean"),
+    )
+
+
 def visitors_report(registry: DataFrame, responses: DataFrame, day: dt.date) -> DataFrame:
     """Every registered domain with its visitors of ``day``; failures and gaps give 0.
 

@@ -131,3 +131,8 @@ def domain_visitor_gap(spark: SparkSession, tables_dir: str, start: dt.date = ST
     """Domains with ad requests but a successful stats fetch of zero visitors, per day."""
     return traffic.domain_visitor_gap(tables.request_counts(spark, tables_dir),
                                       tables.visitor_responses(spark, tables_dir), start, end)
+
+
+def visitor_drops(spark: SparkSession, tables_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
+    """Domain-days whose visitors fell below half of the previous week's mean."""
+    return visitors.visitor_drops(tables.visitor_responses(spark, tables_dir), start, end)
