@@ -168,3 +168,16 @@ def test_weekly_summary_weeks_start_on_monday(spark):
         (dt.date(2024, 1, 15), 2, 2, 1.0, 4.0, 3.0, 0, 7, None),
         (dt.date(2024, 1, 22), 1, 1, 4.0, 0.0, -4.0, 2000, 3, 0.0),
     ]
+
+
+def test_revenue_per_thousand_visitors_needs_visitors(spark):
+    from yieldwatch.operators.profitability import revenue_per_thousand_visitors
+    card = spark.createDataFrame([
+        (1, dt.date(2024, 1, 15), 1.0, 2.5, 10, 500),
+        (2, dt.date(2024, 1, 15), 0.0, 3.0, 10, 0),       # visitors counted as 0: no ratio
+        (3, dt.date(2024, 1, 15), 0.0, 9.0, 10, None),    # no visitors known: left out
+    ], "site_id bigint, date date, cost double, revenue double, total_requests bigint, visitors bigint")
+    assert collect(revenue_per_thousand_visitors(card), ["site_id"]) == [
+        (1, dt.date(2024, 1, 15), 2.5, 500, 5.0),
+        (2, dt.date(2024, 1, 15), 3.0, 0, None),
+    ]

@@ -97,6 +97,20 @@ def site_daily_scorecard(costs: DataFrame, revenue: DataFrame, requests: DataFra
     )
 
 
+def revenue_per_thousand_visitors(scorecard: DataFrame) -> DataFrame:
+    """Latest-snapshot revenue per thousand visitors, per site and day, from the scorecard.
+
+    Only site-days whose request domains have visitors are kept (the
+    scorecard's ``visitors`` is not null); the ratio is null when they sum
+    to 0.  Shared domains count for each of their sites, as in the scorecard.
+    """
+    return scorecard.where(F.col("visitors").isNotNull()).select(
+        "site_id", "date", "revenue", "visitors",
+        F.when(F.col("visitors") > 0,
+               F.col("revenue") * F.lit(1000.0) / F.col("visitors")).alias("revenue_per_1000_visitors"),
+    )
+
+
 def weekly_portfolio_summary(scorecard: DataFrame) -> DataFrame:
     """The daily scorecard rolled up by calendar week, Monday first, for the weekly review.
 

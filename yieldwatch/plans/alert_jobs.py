@@ -159,6 +159,12 @@ def site_daily_scorecard(spark: SparkSession, tables_dir: str, start: dt.date =
                                               tables.visitor_responses(spark, tables_dir), start, end)
 
 
+def revenue_per_thousand_visitors(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                                  end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """Latest-snapshot revenue per thousand visitors of the site's request domains, per site and day."""
+    return profitability.revenue_per_thousand_visitors(site_daily_scorecard(spark, tables_dir, start, end))
+
+
 def weekly_portfolio_summary(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
                              end: dt.date = config.DEFAULT_END) -> DataFrame:
     """Portfolio cost, revenue, margin, requests and visitors per calendar week."""
