@@ -80,21 +80,19 @@ def request_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_rows(raw, request_checks())
 
 
-def tagged_rows(raw: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
-    """Every raw row with ``reason``: null when valid, else the first failed check."""
-    return with_reason(raw, checks)
-
-
 def revenue_tagged(raw: DataFrame) -> DataFrame:
-    return tagged_rows(raw, revenue_checks())
+    """Every revenue row with its ``reason``: null when valid, else the first failed check."""
+    return with_reason(raw, revenue_checks())
 
 
 def cost_tagged(raw: DataFrame, tz: str = config.BUSINESS_TZ) -> DataFrame:
-    return tagged_rows(raw.withColumn("local_date", local_date("timestamp", tz)), cost_checks())
+    """Every cost row with ``local_date`` and its ``reason``."""
+    return with_reason(raw.withColumn("local_date", local_date("timestamp", tz)), cost_checks())
 
 
 def request_tagged(raw: DataFrame) -> DataFrame:
-    return tagged_rows(raw, request_checks())
+    """Every request row with its ``reason``."""
+    return with_reason(raw, request_checks())
 
 
 def rows_path(out_dir: str) -> str:
