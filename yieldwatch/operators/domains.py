@@ -62,6 +62,11 @@ def shared_domains(revenue: DataFrame, requests: DataFrame) -> DataFrame:
     return per_domain.where(F.col("n_sites") >= 2)
 
 
+def _label_sum(labels: DataFrame):
+    """Exact sum of all labels, as a decimal so that it cannot overflow."""
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def shared_domain_groups(revenue: DataFrame, requests: DataFrame) -> DataFrame:
     """Site families: connected components of the site-domain graph.
 
@@ -71,12 +76,17 @@ def shared_domain_groups(revenue: DataFrame, requests: DataFrame) -> DataFrame:
     distance each round.  Each round's labels are checkpointed to the shared
     folder so the lineage stays short, and the loop ends when no label changes;
     the number of rounds is bounded by the graph's diameter, not by its size.
-    The group id is the smallest site id in the component.
+    A label never grows (every step takes a minimum that includes the site's
+    own label), so "no label changed" is the same as "the exact sum of all
+    labels did not change": one aggregate over the checkpointed labels instead
+    of a join with the previous round.  The group id is the smallest site id
+    in the component.
     """
     spark = revenue.sparkSession
     ensure_checkpoint_dir(spark)
     edges = site_domain_edges(revenue, requests).checkpoint()
     labels = edges.select("site_id").distinct().withColumn("label", F.col("site_id")).checkpoint()
+    total = _label_sum(labels)
     while True:
         domain_labels = edges.join(labels, "site_id").groupBy("domain").agg(F.min("label").alias("label"))
         site_labels = edges.join(domain_labels, "domain").groupBy("site_id").agg(F.min("label").alias("label"))
@@ -85,12 +95,9 @@ def shared_domain_groups(revenue: DataFrame, requests: DataFrame) -> DataFrame:
             F.col("s.label") == F.col("hop"),
             "left",
         ).select("s.site_id", F.least(F.col("s.label"), F.coalesce(F.col("hop_label"), F.col("s.label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "site_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.checkpoint()
+        previous, total = total, _label_sum(labels)
+        if total == previous:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("n_sites"))
     domains = edges.join(labels, "site_id").select("label", "domain").distinct().groupBy("label").agg(
