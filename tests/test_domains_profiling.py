@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+import pytest
 
 from tests.rows import collect, requests, revenue
 from yieldwatch.operators import approx, domains, profiling
@@ -46,6 +49,18 @@ def test_site_families_follow_chains(spark):
     assert got[4] == (1, 4, 3) and got[11] == (10, 2, 1) and got[20] == (20, 1, 1)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_site_families_on_random_graphs(spark, seed):
+    # Random sparse graphs, with large site ids, long paths and many small components.
+    rng = random.Random(seed)
+    sites = [rng.randrange(1, 2**62) for _ in range(60)]
+    edges = sorted({(rng.choice(sites), f"d{rng.randrange(45)}") for _ in range(70)})
+    req = requests(spark, [(site, dom, "2024-01-15", 1) for site, dom in edges])
+    rev = revenue(spark, [])
+    got = {r.site_id: r.group_id for r in domains.shared_domain_groups(rev, req).collect()}
+    assert got == components(edges)
+
+
 def test_site_families_on_stored_tables(spark, small_dir):
     rev, req = tables.revenue_snapshots(spark, small_dir), tables.request_counts(spark, small_dir)
     edges = [tuple(r) for r in domains.site_domain_edges(rev, req).collect()]
