@@ -1,4 +1,5 @@
-"""Daily figures per site: cost, revenue, margin and revenue per thousand requests.
+"""Daily figures per site: cost, revenue, margin, revenue per thousand requests or
+visitors, anomalies, and their weekly roll-up.
 
 Each figure comes from the site's latest snapshot of the day (see
 :mod:`yieldwatch.operators.snapshots`).  The per-day aggregates are all keyed by
