@@ -2,9 +2,10 @@
 
 Two sets of similar size whose Jaccard similarity reaches the limit differ in a bounded number
 ``k`` of elements.  PartEnum cuts the element domain into more parts than ``k``
-differences can spoil: ``(k + 1) / 2`` large parts, one of which holds at most
-one difference, and three small parts in each, two of which then agree.  A
-signature is the content of two small parts, so every similar pair shares one.
+differences can spoil.  Small sets have ``(k + 1) / 2`` large parts, one of which holds at most
+one difference, and three small parts in each, two of which then agree: their
+signatures are the contents of every two small parts of a large one.  Large sets have ``k + 1`` parts, one
+of which agrees as a whole.  So every similar pair shares a signature.
 
 Most documents have no similar partner, and the join finds that out early.  A
 partner must hold at least the limit's share of a document's elements, so a
@@ -35,6 +36,10 @@ WORDS = 5
 PERCENT = 75
 # Elements that the first test looks at, at least; the share of them that may occur nowhere else.
 SAMPLE, MARGIN = 64, 0.7
+# Ids that may be sent to every task, about 50 MB.
+LISTED_IDS = 2_000_000
+# Sets with at most so many differences combine small parts; larger ones take their parts whole.
+COMBINED = 40
 SPACES = separators(r"[\x20\x09-\x0D]")
 
 
@@ -81,7 +86,7 @@ def _sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
-    """One document of each distinct set that may have a similar partner: ``(id, n)``."""
+    """One document of each distinct set that may have a similar partner."""
     mark = F.xxhash64("n_shingles", "mark_a", "mark_b").alias("mark")
     elements = sketches.select(mark, "tested", F.posexplode("sample").alias("at", "element"))
     alone = elements.groupBy("element").agg(
@@ -89,9 +94,9 @@ def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
     alone = alone.where("mark = other and counts").groupBy("mark").agg(F.count("*").alias("alone"))
     sets = sketches.where("n_shingles > 0").groupBy(mark, F.col("n_shingles").alias("n"), "tested").agg(F.min("doc_id").alias("id"))
     few = F.coalesce("alone", F.lit(0))
-    return sets.join(alone, "mark", "left").where(
+    return keep(sets.join(alone, "mark", "left").where(
         F.when(F.col("tested") == F.col("n"), (F.col("n") - few) * 100 >= F.col("n") * percent)
-        .otherwise(few <= F.col("tested") * MARGIN)).select("id", "n")
+        .otherwise(few <= F.col("tested") * MARGIN)).select("id"), "wanted")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, n: int, percent: int) -> DataFrame:
@@ -101,7 +106,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, n: int, percent: int) -> Data
             for first, sets in shingle_sets(batch.column(1), n):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), _lists(sets)], ["id", "elements"])
 
-    texts = docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
+    # A list of ids that fits into memory spares the texts a shuffle; a longer one is joined as usual.
+    ids = F.broadcast(wanted) if wanted.count() <= LISTED_IDS else wanted
+    texts = docs.join(ids, F.col("doc_id") == F.col("id"), "left_semi")
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = keep(texts.mapInArrow(read, f"id {kind}, elements array<long>").dropDuplicates(["id"]), "sets")
     single = sets.select("id", F.explode("elements").alias("e")).groupBy("e").agg(F.min("id").alias("id"), F.max("id").alias("other"))
@@ -127,19 +134,21 @@ def signatures(elements: np.ndarray, percent: int = PERCENT, bands: np.ndarray |
     for band in (own, own + 1):
         largest = int(bands[band + 1]) - 1
         differences = 2 * (100 - percent) * largest // (100 + percent)
-        needed = differences // 2 + 1
+        small = 3 if differences <= COMBINED else 1
+        needed = differences // 2 + 1 if small == 3 else differences + 1
         # Some more parts than needed, so that empty ones, which say little, can be left out.
         parts = needed + needed // 5 + 1
-        place = (elements >> np.uint64(7)) % np.uint64(3 * parts)
-        place = place.astype(np.int64)
-        content = np.zeros(3 * parts, dtype=np.uint64)
+        place = ((elements >> np.uint64(7)) % np.uint64(small * parts)).astype(np.int64)
+        content = np.zeros(small * parts, dtype=np.uint64)
         np.add.at(content, place, mixed)
-        content, count = content.reshape(parts, 3), np.bincount(place, minlength=3 * parts).reshape(parts, 3)
-        pairs = content.sum(1, keepdims=True, dtype=np.uint64) - content
-        full = count.sum(1, keepdims=True) - count > 0
-        tag = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + np.uint64(band << 40)
-        every = mix(pairs + mix(tag + np.uint64(1)))
-        # With enough large parts whose pairs all have content, a partner is met in one of those.
+        content, count = content.reshape(parts, small), np.bincount(place, minlength=small * parts).reshape(parts, small)
+        if small == 3:  # every two of the three
+            content = content.sum(1, keepdims=True, dtype=np.uint64) - content
+            count = count.sum(1, keepdims=True) - count
+        full = count > 0
+        tag = np.arange(small * parts, dtype=np.uint64).reshape(parts, small) + np.uint64(band << 40)
+        every = mix(content + mix(tag + np.uint64(1)))
+        # With enough parts whose signatures all have content, a partner is met in one of those.
         out.append(every[full] if full.all(1).sum() >= needed else every.ravel())
     return np.concatenate(out)
 
@@ -155,13 +164,16 @@ def _buckets(sets: DataFrame, percent: int) -> DataFrame:
     kind = sets.schema["id"].dataType.simpleString()
     signed = keep(sets.mapInArrow(sign, f"id {kind}, n long, alone long, signatures array<long>"), "signatures")
     rows = signed.select("id", "n", "alone", F.explode("signatures").alias("signature"))
-    # The document with the fewest elements of its own is the likeliest partner of all others.
-    hubs = rows.groupBy("signature").agg(F.min(F.struct(F.col("alone") / F.col("n"), "id")).alias("hub"),
-                                         F.min("n").alias("least"), F.count("*").alias("size")).where("size > 1")
+    # The document with the smallest share of elements of its own is the likeliest partner of all others.
+    # One number orders them; should two documents ever share it, both are taken.
+    order = F.shiftleft(F.floor(F.col("alone") * 1000 / F.col("n")), 53) + F.shiftrightunsigned(F.xxhash64("id"), 11)
+    hubs = rows.groupBy("signature").agg(F.min(order).alias("hub"), F.min("n").alias("least"), F.count("*").alias("size"))
     shared = F.col("n") - F.col("alone")
     possible = shared * 100 >= (F.col("alone") + F.greatest("least", shared)) * percent
-    met = rows.join(hubs, "signature").where(possible & (F.col("id") != F.col("hub.id")))
-    return keep(met.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
+    met = rows.join(hubs.where("size > 1"), "signature").where(possible & (order != F.col("hub")))
+    named = signed.select(order.alias("hub"), F.col("id").alias("a"))
+    pairs = met.select("hub", F.col("id").alias("b")).distinct().join(named, "hub")
+    return keep(pairs.select("a", "b"), "candidates")
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
