@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from yieldwatch.llm.blocks import compare_in_blocks
 from yieldwatch.llm.components import components
-from yieldwatch.llm.tables import keep, without
+from yieldwatch.llm.tables import keep, release, without
 from yieldwatch.llm.words import mix, ngram_hashes, separators, words_of
 
 WORDS = 5
@@ -254,9 +254,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketches = _sketches(rows, words, percent)
-    sets = _full_sets(rows, _with_partners(sketches, percent), words, percent)
+    wanted = _with_partners(sketches, percent)
+    release(docs.sparkSession)
+    sets = _full_sets(rows, wanted, words, percent)
+    release(docs.sparkSession)
     candidates = _buckets(sets, percent)
+    release(docs.sparkSession)
     links = _verified(candidates, sets, percent)
+    release(docs.sparkSession)
     late = _remaining(candidates, links, sets, percent)
     joined = components(links.union(late))
     mark = ["n_shingles", "mark_a", "mark_b"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,16 @@ def keep(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are written.
+
+    Spark does so once the driver has collected the objects that stand for them,
+    which a driver with memory to spare may put off until the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def unused(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until ``rows`` has no such column."""
     taken = {c.lower() for c in rows.columns}
