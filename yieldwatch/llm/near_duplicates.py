@@ -154,7 +154,10 @@ def signatures(elements: np.ndarray, percent: int = PERCENT, bands: np.ndarray |
 
 
 def _buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)``: each document with one other of every signature they share, where it can have a partner there."""
+    """``(a, b, crowded)``: each document with one other of every signature they share, where it can have a partner there.
+
+    ``crowded`` pairs met in a bucket that holds more documents, which may be each other's partners.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(3)
@@ -172,8 +175,8 @@ def _buckets(sets: DataFrame, percent: int) -> DataFrame:
     possible = shared * 100 >= (F.col("alone") + F.greatest("least", shared)) * percent
     met = rows.join(hubs.where("size > 1"), "signature").where(possible & (order != F.col("hub")))
     named = signed.select(order.alias("hub"), F.col("id").alias("a"))
-    pairs = met.select("hub", F.col("id").alias("b")).distinct().join(named, "hub")
-    return keep(pairs.select("a", "b"), "candidates")
+    pairs = met.groupBy("hub", F.col("id").alias("b")).agg(F.max(F.col("size") > 2).alias("crowded")).join(named, "hub")
+    return keep(pairs.select("a", "b", "crowded"), "candidates")
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -194,18 +197,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     first = sets.select(F.col("id").alias("a"), F.col("elements").alias("left"))
     second = sets.select(F.col("id").alias("b"), F.col("elements").alias("right"))
     kind = sets.schema["id"].dataType.simpleString()
-    both = pairs.join(first, "a").join(second, "b").select("a", "b", "left", "right")
+    both = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "left", "right")
     return keep(both.mapInArrow(check, f"a {kind}, b {kind}"), "links")
 
 
 def _remaining(candidates: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components that meet in buckets and aren't joined yet.
 
-    Documents outside the largest component of their candidate cluster are
+    Buckets of two are settled.  Documents that met in larger ones form clusters, and
+    those outside the largest component of their cluster are
     compared with the whole cluster, unless both are already in one component.
     """
     joined = components(links).withColumnRenamed("component", "group")
-    members = components(candidates).withColumnRenamed("component", "cluster").join(joined, "id", "left")
+    members = components(candidates.where("crowded").select("a", "b")).withColumnRenamed("component", "cluster").join(joined, "id", "left")
     members = keep(members.select("id", "cluster", F.coalesce("group", "id").alias("group")), "clusters")
     sizes = members.groupBy("cluster", "group").agg(F.count("*").alias("size")).groupBy("cluster").agg(
         F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
