@@ -26,20 +26,36 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<site_id:bigint,domain:string,date:date,requests:bigint>" in text
 
 
-def test_latest_rows_filter_in_place_when_the_key_table_is_small(spark, small_dir):
-    text = plan(job("latest_snapshot_rows")(spark, small_dir))
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+def test_latest_rows_take_one_plan(spark, small_dir):
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    rows = job("latest_snapshot_rows")(spark, small_dir)
+    text = plan(rows)
+    assert "LeftSemi" in text and "Window" not in text and "checkpoint" not in text.lower()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= len(jobs_before) + 1  # the schema's footer at most
 
 
-def test_latest_rows_fall_back_to_a_limited_window(spark, small_dir):
-    from yieldwatch.operators.snapshots import latest_snapshot_rows
+def test_raw_revenue_rows_are_hashed_not_sorted(spark, small_dir):
+    from yieldwatch.operators.snapshots import revenue_snapshot_totals
+    from yieldwatch.sources import tables
+    lines = plan(revenue_snapshot_totals(tables.revenue_snapshots(spark, small_dir))).split("(2)")[0].splitlines()
+    tree = [line for line in lines if "Aggregate" in line or "Sort" in line]
+    assert "HashAggregate" in tree[-1]
+
+
+@pytest.mark.parametrize("name", ["visitors_for_day", "visitors_for_period", "site_visitors_upsert", "failed_visitor_fetches"])
+def test_response_bodies_stay_out_of_the_shuffle(spark, small_dir, name):
+    from yieldwatch.operators import visitors
     from yieldwatch.sources import tables
     import datetime as dt
-    rev = tables.revenue_snapshots(spark, small_dir)
-    big = latest_snapshot_rows(rev, dt.date(2024, 1, 15), max_broadcast_rows=1)
-    small = latest_snapshot_rows(rev, dt.date(2024, 1, 15))
-    assert "WindowGroupLimit" in plan(big)
-    assert sorted(map(tuple, big.collect())) == sorted(map(tuple, small.collect()))
+    responses = tables.visitor_responses(spark, small_dir)
+    day = dt.date(2024, 1, 15)
+    rows = {"visitors_for_day": lambda: visitors.visitors_for_day(responses, day),
+            "visitors_for_period": lambda: visitors.visitors_for_period(responses, day, day),
+            "site_visitors_upsert": lambda: visitors.daily_site_visitors(responses),
+            "failed_visitor_fetches": lambda: visitors.failed_visitor_fetches(responses)}[name]()
+    for part in plan(rows).split("\n\n"):
+        if "Exchange" in part.split("\n")[0]:
+            assert "body#" not in part
 
 
 WITHOUT_SQL = ["alert_digest", "day_sample_rows", "table_preview", "approx_request_quantiles",

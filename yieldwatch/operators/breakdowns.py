@@ -60,13 +60,15 @@ def ad_unit_revenue_share(revenue: DataFrame, day: dt.date,
     )
 
 
-def site_domain_changes(revenue: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def site_domain_changes(revenue: DataFrame, start: dt.date, end: dt.date, lookback_days: int = 60) -> DataFrame:
     """Site-days whose latest-snapshot domain differs from the site's previous day with revenue.
 
     The window runs over each site's short daily series (one row per day), so
-    a site holding many rows still has only one row per day here.
+    a site holding many rows still has only one row per day here.  A previous
+    day counts up to ``lookback_days`` back, also before ``start``.
     """
-    daily = latest_revenue(revenue_snapshot_totals(revenue_rows_for_days(revenue, start, end)))
+    first = start - dt.timedelta(days=lookback_days)
+    daily = latest_revenue(revenue_snapshot_totals(revenue_rows_for_days(revenue, first, end)))
     daily = daily.where(F.col("domain").isNotNull()).select("site_id", "date", "domain")
     by_day = Window.partitionBy("site_id").orderBy("date")
     with_previous = daily.select(
@@ -75,7 +77,9 @@ def site_domain_changes(revenue: DataFrame, start: dt.date, end: dt.date) -> Dat
         F.lag("domain").over(by_day).alias("previous_domain"),
     )
     return with_previous.where(
-        F.col("previous_domain").isNotNull() & (F.col("previous_domain") != F.col("domain"))
+        (F.col("date") >= F.lit(start).cast("date"))
+        & (F.date_diff("date", "previous_date") <= lookback_days)
+        & F.col("previous_domain").isNotNull() & (F.col("previous_domain") != F.col("domain"))
     ).select("site_id", "date", "previous_date", "previous_domain", "domain")
 
 

@@ -142,7 +142,7 @@ def weekly_portfolio_summary(scorecard: DataFrame) -> DataFrame:
 
 def revenue_anomalies(costs: DataFrame, revenue: DataFrame, start: dt.date, end: dt.date,
                       baseline_days: int = 14, min_history: int = 7, z_threshold: float = 3.0,
-                      drop_ratio: float = 0.5, tz: str = config.BUSINESS_TZ) -> DataFrame:
+                      drop_ratio: float = 0.5, tz: str = config.BUSINESS_TZ, history_days: int = 60) -> DataFrame:
     """Flag days whose revenue or cost departs from the site's own recent pattern.
 
     The baseline of a day is the mean and standard deviation of the site's
@@ -151,9 +151,10 @@ def revenue_anomalies(costs: DataFrame, revenue: DataFrame, start: dt.date, end:
     at least ``min_history`` earlier days and its revenue falls below
     ``drop_ratio`` of the baseline mean, or its revenue or cost lies more than
     ``z_threshold`` standard deviations from the mean.  These are the days on
-    which earnings drift toward the alert threshold before it fires.
+    which earnings drift toward the alert threshold before it fires.  The
+    ``history_days`` days before ``start`` are read as well, for the baselines.
     """
-    daily = site_daily_profitability(costs, revenue, start, end, tz)
+    daily = site_daily_profitability(costs, revenue, start - dt.timedelta(days=history_days), end, tz)
     history = Window.partitionBy("site_id").orderBy("date").rowsBetween(-baseline_days, -1)
     with_base = daily.select(
         "site_id",
@@ -183,7 +184,8 @@ def revenue_anomalies(costs: DataFrame, revenue: DataFrame, start: dt.date, end:
         F.when(revenue_out, F.lit("revenue_outlier")),
         F.when(cost_out, F.lit("cost_outlier")),
     )
-    return scored.where(revenue_drop | revenue_out | cost_out).select(
+    in_range = F.col("date") >= F.lit(start).cast("date")
+    return scored.where(in_range & (revenue_drop | revenue_out | cost_out)).select(
         "site_id", "date", "cost", "revenue", "history_days", "revenue_mean", "revenue_z", "cost_mean", "cost_z",
         reason.alias("reasons"),
     )
@@ -197,13 +199,14 @@ def site_margin_trend(costs: DataFrame, revenue: DataFrame, start: dt.date, end:
     days without figures count as nothing rather than shifting the window.
     ``change`` is the recent sum minus the earlier one; sorting by it ranks
     sites by how fast their margin deteriorates.  The window runs over each
-    site's daily series, one row per day.
+    site's daily series, one row per day, from the days before ``start`` on.
     """
-    daily = site_daily_profitability(costs, revenue, start, end, tz)
+    daily = site_daily_profitability(costs, revenue, start - dt.timedelta(days=2 * days - 1), end, tz)
     day_number = F.unix_date(F.col("date"))
     by_site = Window.partitionBy("site_id").orderBy(day_number)
     recent = F.sum("margin").over(by_site.rangeBetween(-(days - 1), 0))
     earlier = F.sum("margin").over(by_site.rangeBetween(-(2 * days - 1), -days))
     return daily.select(
         "site_id", "date", recent.alias("margin_recent"), earlier.alias("margin_earlier")
-    ).withColumn("change", F.col("margin_recent") - F.col("margin_earlier"))
+    ).where(F.col("date") >= F.lit(start).cast("date")).withColumn(
+        "change", F.col("margin_recent") - F.col("margin_earlier"))

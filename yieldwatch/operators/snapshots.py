@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from yieldwatch import config
 from yieldwatch.functions.columns import local_date, local_day_bounds, snapshot_instant
-from yieldwatch.operators.joins import MAX_BROADCAST_ROWS, materialize_if_small
 
 
 def _day(value) -> F.Column:
@@ -70,9 +69,11 @@ def revenue_snapshot_totals(revenue_rows: DataFrame) -> DataFrame:
     is the greatest non-null domain by code-point order, an empty string being
     a value.
     """
-    return revenue_rows.groupBy(
-        "site_id", "date", snapshot_instant("timestamp").alias("instant")
-    ).agg(
+    # Per domain first: a greatest text would make Spark sort the raw rows, sums alone are hashed.
+    per_domain = revenue_rows.groupBy(
+        "site_id", "date", snapshot_instant("timestamp").alias("instant"), "domain"
+    ).agg(F.sum("revenue_micros").alias("revenue_micros"))
+    return per_domain.groupBy("site_id", "date", "instant").agg(
         F.sum("revenue_micros").alias("revenue_micros"),
         F.max("domain").alias("domain"),
     )
@@ -133,23 +134,17 @@ def newest_domain(totals: DataFrame, start: dt.date | None, end: dt.date | None,
 
 # --- single-day operators -------------------------------------------------------
 
-def latest_snapshot_rows(revenue: DataFrame, day: dt.date,
-                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def latest_snapshot_rows(revenue: DataFrame, day: dt.date) -> DataFrame:
     """Every revenue row of ``day`` that belongs to its site's latest snapshot.
 
-    The latest instant per site is one small aggregate (combined on the map
-    side).  When it has at most ``max_broadcast_rows`` rows it is broadcast and
-    the day's rows are filtered where they lie, so no raw row is shuffled and a
-    site holding a large share of the rows costs nothing extra.  A larger
-    table falls back to ``rank() == 1`` over the rows.
+    The latest instant per site is one small aggregate, combined on the map
+    side, and a plain semi join keeps the rows that match it: adaptive execution broadcasts the
+    aggregate where it is small and splits a site that holds many rows.
     """
     rows = revenue.where(F.col("date") == _day(day))
     latest = rows.groupBy("site_id").agg(F.max(snapshot_instant("timestamp")).alias("_instant"))
-    small = materialize_if_small(latest, max_broadcast_rows)
-    if small is None:
-        return latest_per_key(rows, ["site_id"]).select(revenue.columns)
     keyed = rows.withColumn("_instant", snapshot_instant("timestamp"))
-    return keyed.join(F.broadcast(small), ["site_id", "_instant"], "left_semi").select(revenue.columns)
+    return keyed.join(latest, ["site_id", "_instant"], "left_semi").select(revenue.columns)
 
 
 def latest_timestamp(revenue: DataFrame, day: dt.date) -> DataFrame:

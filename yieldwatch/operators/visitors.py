@@ -32,7 +32,7 @@ def newest_first() -> Column:
 
 
 def newest_responses(responses: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest response per key, all its columns."""
+    """The newest response per key, all its columns; pass what was read from a body, not the body itself."""
     others = [c for c in responses.columns if c not in keys]
     winner = responses.groupBy(*keys).agg(
         F.max_by(F.struct(*others), newest_first()).alias("w"), F.count("*").alias("attempts")
@@ -97,17 +97,17 @@ def visitors_for_days(responses: DataFrame, start: dt.date, end: dt.date) -> Dat
     Columns ``domain, date, visitors, fetch_ok, response_id``; the newest
     response counts whatever its status, and a failure gives 0 visitors.
     """
-    newest = newest_responses(day_responses(responses, start, end).drop("period", "date_to"),
-                              ["domain", "date_from"])
     ok = fetch_succeeded(F.col("status"), F.col("body"))
-    return newest.select(
+    read = day_responses(responses, start, end).select(
         "domain",
         F.col("date_from").alias("date"),
+        "fetched_at",
+        "response_id",
         F.when(ok, exact_day_visitors(F.col("body"), F.col("date_from"))).otherwise(F.lit(0).cast("bigint"))
         .alias("visitors"),
         ok.alias("fetch_ok"),
-        "response_id",
     )
+    return newest_responses(read, ["domain", "date"]).select("domain", "date", "visitors", "fetch_ok", "response_id")
 
 
 def visitors_for_day(responses: DataFrame, day: dt.date) -> DataFrame:
@@ -125,15 +125,15 @@ def visitors_for_period(responses: DataFrame, start: dt.date, end: dt.date) -> D
         & (F.col("date_from") == F.lit(start).cast("date"))
         & (F.col("date_to") == F.lit(end).cast("date"))
     )
-    newest = newest_responses(matching.select("domain", "fetched_at", "response_id", "status", "body"),
-                              ["domain"])
     ok = fetch_succeeded(F.col("status"), F.col("body"))
-    return newest.select(
+    visitors = F.when(ok, all_buckets_sum(F.col("body"))).otherwise(F.lit(0).cast("bigint"))
+    read = matching.select("domain", "fetched_at", "response_id", visitors.alias("visitors"), ok.alias("fetch_ok"))
+    return newest_responses(read, ["domain"]).select(
         "domain",
         F.lit(start).cast("date").alias("start_date"),
         F.lit(end).cast("date").alias("end_date"),
-        F.when(ok, all_buckets_sum(F.col("body"))).otherwise(F.lit(0).cast("bigint")).alias("visitors"),
-        ok.alias("fetch_ok"),
+        "visitors",
+        "fetch_ok",
     )
 
 
@@ -149,15 +149,9 @@ def daily_site_visitors(responses: DataFrame, start: dt.date | None = None,
     if start is not None and end is not None:
         rows = rows.where(F.col("date_from").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     ok = rows.where(fetch_succeeded(F.col("status"), F.col("body")))
-    newest = newest_responses(ok.select("domain", "date_from", "fetched_at", "response_id", "body"),
-                              ["domain", "date_from"])
-    return newest.select(
-        "domain",
-        F.col("date_from").alias("date"),
-        day_bucket_sum(F.col("body"), F.col("date_from")).alias("visitors"),
-        "response_id",
-        "fetched_at",
-    )
+    read = ok.select("domain", F.col("date_from").alias("date"), "fetched_at", "response_id",
+                     day_bucket_sum(F.col("body"), F.col("date_from")).alias("visitors"))
+    return newest_responses(read, ["domain", "date"]).select("domain", "date", "visitors", "response_id", "fetched_at")
 
 
 def visitor_drops(responses: DataFrame, start: dt.date, end: dt.date, baseline_days: int = 7,
@@ -260,8 +254,8 @@ def top_visitor_sites(report: DataFrame, k: int = config.TOP_K) -> DataFrame:
 def failed_visitor_fetches(responses: DataFrame) -> DataFrame:
     """Fetch keys whose newest attempt failed, with that attempt and the attempt count."""
     keys = ["domain", "period", "date_from", "date_to"]
-    newest = newest_responses(responses.select(*keys, "fetched_at", "response_id", "status", "body"), keys)
-    failed = newest.where(~fetch_succeeded(F.col("status"), F.col("body")))
+    ok = fetch_succeeded(F.col("status"), F.col("body")).alias("fetch_ok")
+    failed = newest_responses(responses.select(*keys, "fetched_at", "response_id", "status", ok), keys).where(~F.col("fetch_ok"))
     return failed.select(*keys, "status", "fetched_at", "attempts")
 
 

@@ -19,9 +19,10 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from yieldwatch import config
 from yieldwatch.operators import alerts, requests, traffic, visitors
 from yieldwatch.session import ensure_checkpoint_dir
-from yieldwatch.sinks.reports import dated_name, write_csv, write_report, write_table
+from yieldwatch.sinks.reports import dated_name, read_csv, write_csv, write_report, write_table
 from yieldwatch.sources import registry, tables
 from yieldwatch.sources.ingest import write_partitioned
+from yieldwatch.sources.tables import read_if_stored
 
 ALERT_ROWS = StructType([
     StructField("site_id", LongType()),
@@ -44,7 +45,7 @@ def run_low_revenue_alert(spark: SparkSession, tables_dir: str, out_dir: str,
                                      tables.revenue_snapshots(spark, tables_dir), day, **params)
     day_dir = os.path.join(out_dir, f"report_date={day:%Y-%m-%d}")
     csv_path = write_csv(alert, os.path.join(day_dir, report_name))
-    stored = spark.read.schema(ALERT_ROWS).option("header", True).csv(csv_path)
+    stored = read_csv(spark, csv_path, ALERT_ROWS)
     digest = alerts.alert_digest(stored, day, params.get("max_revenue", config.MAX_REVENUE), mentions, report_name)
     digest_path = None
     if not digest.isEmpty():
@@ -64,10 +65,8 @@ def run_alert_backfill(spark: SparkSession, tables_dir: str, out_dir: str, start
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     done_path = os.path.join(out_dir, "_days")
     if resume:
-        try:
-            finished = {r.report_date for r in spark.read.parquet(done_path).select("report_date").collect()}
-        except Exception:  # nothing recorded yet
-            finished = set()
+        done = read_if_stored(spark, done_path)
+        finished = set() if done is None else {r.report_date for r in done.select("report_date").collect()}
         days = [d for d in days if d not in finished]
     if not days:
         return {"alert": os.path.join(out_dir, "alert"), "days": []}

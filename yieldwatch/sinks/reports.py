@@ -10,7 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def dated_name(prefix: str, day: dt.date) -> str:
@@ -18,14 +19,24 @@ def dated_name(prefix: str, day: dt.date) -> str:
     return f"{prefix}_{day:%Y%m%d}"
 
 
+# Spaces around a domain belong to it, and an empty domain isn't a missing one.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "emptyValue": '""', "nullValue": ""}
+
+
 def write_csv(rows: DataFrame, path: str, order=None) -> str:
     """Write rows with a header, replacing the folder; an empty result gives a header-only file."""
     if order:
         rows = rows.orderBy(*order)
-    rows.write.mode("overwrite").option("header", True).csv(path)
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of :func:`write_csv`, values unchanged except that a missing text comes back empty."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": "", "nullValue": "\\N"}).csv(path)
+
+
 def write_report(rows: DataFrame, out_dir: str, prefix: str, day: dt.date, order=None) -> str | None:
     """Write a dated CSV report unless it has no rows; returns its path or None."""
     if rows.isEmpty():

@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from yieldwatch.operators.visitors import daily_site_visitors
 from yieldwatch.session import ensure_checkpoint_dir
 from yieldwatch.sources.ingest import write_partitioned
+from yieldwatch.sources.tables import read_if_stored
 
 VISITORS_TABLE = StructType([
     StructField("domain", StringType()),
@@ -31,10 +32,8 @@ VISITORS_TABLE = StructType([
 
 def read_visitors_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The stored table, or None before the first merge."""
-    try:
-        return spark.read.schema(VISITORS_TABLE).parquet(table_path).select(*VISITORS_TABLE.names)
-    except Exception:  # the table does not exist yet
-        return None
+    stored = read_if_stored(spark, table_path, VISITORS_TABLE)
+    return None if stored is None else stored.select(*VISITORS_TABLE.names)
 
 
 def upsert_site_visitors(spark: SparkSession, table_path: str, responses: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from yieldwatch import schemas
 
@@ -20,9 +22,31 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw table by name, enforcing its declared schema."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    """Read a raw table by name, enforcing its declared schema.
+
+    A declared column that the files lack is an error: read as nulls, it would
+    turn missing figures into false ones.
+    """
+    schema, path = schemas.TABLES[name], table_path(folder, name)
+    stored = spark.read.parquet(path)
+    kinds = {f.name: f.dataType for f in stored.schema.fields}
+    missing = [c for c in schema.names if c not in kinds]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    if all(kinds[f.name] == f.dataType for f in schema.fields):
+        return stored.select(*schema.names)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written; any other failure is raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def revenue_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yieldwatch.sources.tables import read_if_stored
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,9 +80,8 @@ def _newest_per_key(rows: DataFrame, keys: list[str], schema: StructType) -> Dat
 def _latest_snapshot(spark: SparkSession, state_dir: str, name: str):
     """``(rows, batch_id)`` of the newest compacted snapshot, or ``(None, -1)``."""
     path = os.path.join(state_dir, name, "compacted")
-    try:
-        compacted = spark.read.parquet(path)
-    except Exception:  # nothing compacted yet
+    compacted = read_if_stored(spark, path)
+    if compacted is None:
         return None, -1
     upto = compacted.agg(F.max("upto")).first()[0]
     if upto is None:
@@ -96,16 +97,12 @@ def current_table(spark: SparkSession, state_dir: str, name: str, keys: list[str
     already holds are pruned from the scan.
     """
     snapshot, upto = _latest_snapshot(spark, state_dir, name)
-    try:
-        log = spark.read.parquet(os.path.join(state_dir, name, "changelog"))
-        log = log.where(F.col("batch_id") > upto)
-    except Exception:  # no batch has been written yet
-        log = None
+    log = read_if_stored(spark, os.path.join(state_dir, name, "changelog"))
     parts = []
     if snapshot is not None:
         parts.append(snapshot.select(*schema.names).withColumn("batch_id", F.lit(upto).cast("bigint")))
     if log is not None:
-        parts.append(log.select(*schema.names, F.col("batch_id").cast("bigint")))
+        parts.append(log.where(F.col("batch_id") > upto).select(*schema.names, F.col("batch_id").cast("bigint")))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -121,9 +118,8 @@ def compact(spark: SparkSession, state_dir: str, name: str, keys: list[str], sch
     new snapshot covers, or None when none was written.
     """
     _snapshot, upto = _latest_snapshot(spark, state_dir, name)
-    try:
-        log = spark.read.parquet(os.path.join(state_dir, name, "changelog"))
-    except Exception:  # no batch yet
+    log = read_if_stored(spark, os.path.join(state_dir, name, "changelog"))
+    if log is None:
         return None
     last = log.agg(F.max("batch_id")).first()[0]
     if last is None or last - upto < every:
