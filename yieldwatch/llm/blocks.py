@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def compare_in_blocks(some: DataFrame, every: DataFrame, group: str, compare: Callable[[pa.Table, pa.Table], pa.Table],
-                      schema: str, block: int = 1024) -> DataFrame:
+                      schema: str, block: int = 4096) -> DataFrame:
     """``compare(part of some, part of every)`` for each pair of blocks of each group.
 
     Both tables have ``id`` and the column ``group``.  A block holds about
