@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from yieldwatch.operators import breakdowns, profitability
+from tests.rows import registry_pages, responses
+from yieldwatch.operators import breakdowns, profitability, visitors
 from yieldwatch.sinks.reports import read_csv, write_csv
 from yieldwatch.sinks.visitors_table import upsert_site_visitors
 from yieldwatch.sources import tables
@@ -56,3 +57,10 @@ def test_a_failed_read_leaves_the_visitors_table_alone(spark, small_dir, tmp_pat
     with pytest.raises(OSError):
         upsert_site_visitors(spark, path, responses.limit(3))
     assert sorted(os.listdir(path)) == before
+
+
+def test_visitor_bands_list_every_day_without_registered_sites(spark):
+    end = START + dt.timedelta(days=1)
+    report = visitors.visitors_report_by_day(registry_pages(spark, ["[]"]), responses(spark, []), START, end)
+    rows = visitors.visitor_bands_by_day(report, START, end).collect()
+    assert len(rows) == 10 and {r.n for r in rows} == {0} and {r.date for r in rows} == {START, end}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.jobs import job
@@ -121,12 +123,12 @@ def test_rows_are_combined_before_any_shuffle(planned_without_aqe, small_dir, na
     assert raw_row_shuffles(df._jdf.queryExecution().executedPlan()) == []
 
 
-def test_ingested_table_reads_push_the_validity_filter(spark, small_dir, tmp_path):
+def test_ingested_table_reads_open_one_side_only(spark, small_dir, tmp_path):
     from yieldwatch import schemas
     from yieldwatch.sources import ingest, tables
     out = str(tmp_path)
     ingest.write_checked(ingest.request_tagged(tables.request_counts(spark, small_dir)), out, "date")
     valid = plan(ingest.read_valid(spark, out, schemas.REQUEST_COUNTS).where("date = '2024-01-15'"))
-    assert "PushedFilters: [IsNull(reason)]" in valid and "PartitionFilters: [isnotnull(date" in valid
+    assert re.search(r"PartitionFilters: \[[^\]]*NOT quarantined", valid) and re.search(r"PartitionFilters: \[[^\]]*date", valid)
     quarantined = plan(ingest.read_quarantine(spark, out, schemas.REQUEST_COUNTS))
-    assert "PushedFilters: [IsNotNull(reason)]" in quarantined
+    assert re.search(r"PartitionFilters: \[[^\]]*quarantined", quarantined)

@@ -117,6 +117,20 @@ def test_ingest_quarantines_and_replaces_only_reloaded_days(spark, odd_dir, tmp_
     assert ingest.read_valid(spark, out, schema).where("date = '2024-01-16'").count() == fixed.count()
 
 
+def test_ingest_of_a_range_replaces_its_days_in_a_table_of_valid_rows(spark, odd_dir, tmp_path):
+    out = str(tmp_path)
+    valid = ingest_jobs.ingest_revenue_snapshots(spark, odd_dir, out)
+    plain = spark.read.parquet(ingest.side_path(out, quarantined=False))
+    assert plain.count() == valid.count() < tables.revenue_snapshots(spark, odd_dir).count()
+    before = {r.date: r["count"] for r in valid.groupBy("date").count().collect()}
+    # The source has lost all rows of two days; only a load of these days empties them.
+    lost = [dt.date(2024, 1, 15), dt.date(2024, 1, 16)]
+    source = tables.revenue_snapshots(spark, odd_dir).where(~F.col("date").isin(lost))
+    ingest.write_checked(ingest.revenue_tagged(source), out, "date", lost[0], lost[1])
+    after = spark.read.parquet(ingest.side_path(out, quarantined=False)).groupBy("date").count().collect()
+    assert {r.date: r["count"] for r in after} == {d: n for d, n in before.items() if d not in lost}
+
+
 def test_cost_ingest_adds_the_local_day(spark, tmp_path):
     from tests.rows import ts
     from yieldwatch import schemas

@@ -240,10 +240,15 @@ def visitor_bands(report: DataFrame) -> DataFrame:
     return band_counts(report, "visitors", config.VISITOR_BANDS, closed_upper=True)
 
 
-def visitor_bands_by_day(report_by_day: DataFrame) -> DataFrame:
-    """Registered sites per closed visitor band for every day of the report."""
-    return band_counts(report_by_day, "visitors", config.VISITOR_BANDS, closed_upper=True,
-                       keys=["date"], with_order=False)
+def visitor_bands_by_day(report_by_day: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Registered sites per closed visitor band for every day of the range, also when no site is registered."""
+    days = report_by_day.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"),
+        # In no band: the row only makes its day appear.
+        F.lit(None).cast("bigint").alias("visitors"),
+    )
+    return band_counts(report_by_day.select("date", "visitors").union(days), "visitors", config.VISITOR_BANDS,
+                       closed_upper=True, keys=["date"], with_order=False)
 
 
 def top_visitor_sites(report: DataFrame, k: int = config.TOP_K) -> DataFrame:

@@ -66,7 +66,7 @@ def visitor_bands_by_day(spark: SparkSession, tables_dir: str, start: dt.date =
     """Registered sites per closed visitor band for every day of the range."""
     report = visitors.visitors_report_by_day(_pages(spark, tables_dir),
                                              tables.visitor_responses(spark, tables_dir), start, end)
-    return visitors.visitor_bands_by_day(report)
+    return visitors.visitor_bands_by_day(report, start, end)
 
 
 def top_visitor_sites(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:

@@ -1,27 +1,30 @@
 """Ingest raw snapshot and request files into date-partitioned tables.
 
 Rows are read with the declared schema and checked; each row gets the reason
-it is invalid, or none.  One job then writes every row, partitioned by day,
-into ``rows``: the valid rows unchanged (repeated rows stay repeated, since
-snapshot and request rows add up) and the quarantined ones with their reason.
-The raw input is thus scanned once.  Within each task the rows are sorted by
-day and reason, valid rows first, so valid and quarantined rows fill separate
-Parquet row groups and a reader of either side skips the other's groups.
-
-The write uses dynamic partition overwrite.  Because a day's valid and
-quarantined rows share the day's partition, reloading a range of days
-replaces exactly those days, both sides at once, and leaves the others alone;
-a retried job cannot double rows.
+it is invalid, or none.  One job then writes every row: the valid rows
+unchanged (repeated rows stay repeated, since snapshot and request rows add up)
+into one folder, the quarantined ones with their reason into another, both
+partitioned by day.  The raw input is thus scanned once, and a plain read of
+the valid folder gives valid rows only.  Spark sizes the files: small days
+share a task and large ones are split.
+
+Reloading replaces exactly the loaded days in both folders, also where a day
+has no valid or no quarantined rows any more, and leaves the others alone; a retried
+job cannot double rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from yieldwatch import config
 from yieldwatch.functions.columns import local_date
+from yieldwatch.sources.tables import read_if_stored
 
 
 def _bad_number(col: str) -> Column:
@@ -96,34 +99,66 @@ def request_tagged(raw: DataFrame) -> DataFrame:
 
 
 def rows_path(out_dir: str) -> str:
-    """Folder of the ingested rows, valid and quarantined, partitioned by day."""
+    """Folder of the ingested rows, with one folder for valid and one for quarantined rows."""
     return f"{out_dir.rstrip('/')}/rows"
 
 
-def write_checked(tagged: DataFrame, out_dir: str, partition_column: str) -> None:
-    """Write valid and quarantined rows in one job, replacing the days present in ``tagged``."""
+def side_path(out_dir: str, quarantined: bool) -> str:
+    """Folder of the valid or of the quarantined rows, partitioned by day."""
+    return f"{rows_path(out_dir)}/quarantined={str(quarantined).lower()}"
+
+
+def _stored_days(spark: SparkSession, path: str, day_column: str) -> set[dt.date]:
+    """Days that have a partition under ``path``, taken from the file names."""
+    stored = read_if_stored(spark, path)
+    found = re.findall(rf"/{day_column}=(\d{{4}}-\d\d-\d\d)/", "\n".join(stored.inputFiles())) if stored else []
+    return {dt.date.fromisoformat(day) for day in found}
+
+
+def write_checked(tagged: DataFrame, out_dir: str, partition_column: str, start: dt.date | None = None,
+                  end: dt.date | None = None) -> None:
+    """Write valid and quarantined rows in one job, replacing the days that are loaded.
+
+    These are the days from ``start`` to ``end``, whether or not they have rows, or
+    without a range the days present in ``tagged``.
+    """
+    spark = tagged.sparkSession
+    day = F.col(partition_column)
+    rows = tagged.withColumn("quarantined", F.col("reason").isNotNull())
+    if start and end:
+        rows = rows.where(day.between(F.lit(start), F.lit(end)))
+    before = {side: _stored_days(spark, side_path(out_dir, side), partition_column) for side in (False, True)}
     (
-        tagged.sortWithinPartitions(partition_column, F.col("reason").asc_nulls_first())
+        rows.hint("rebalance", F.col("quarantined"), day)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
+        .partitionBy("quarantined", partition_column)
         .parquet(rows_path(out_dir))
     )
+    if not any(before.values()):
+        return
+    written = {(r[0], r[1]) for r in rows.select("quarantined", day).distinct().collect()}
+    loaded = {d for _, d in written}
+    empty = spark.createDataFrame([], tagged.drop(partition_column).schema)
+    for side, days in before.items():
+        for d in sorted(days):
+            if (start <= d <= end if start and end else d in loaded) and (side, d) not in written:
+                empty.write.mode("overwrite").parquet(f"{side_path(out_dir, side)}/{partition_column}={d}")
 
 
 def _ingested(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    with_reason_column = StructType(schema.fields + [StructField("reason", StringType())])
-    return spark.read.schema(with_reason_column).parquet(rows_path(out_dir))
+    stored = StructType([*schema.fields, StructField("reason", StringType()), StructField("quarantined", BooleanType())])
+    return spark.read.schema(stored).parquet(rows_path(out_dir))
 
 
 def read_valid(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """The table of valid rows, with the columns of ``schema``."""
-    return _ingested(spark, out_dir, schema).where(F.col("reason").isNull()).select(*schema.names)
+    return _ingested(spark, out_dir, schema).where(~F.col("quarantined")).select(*schema.names)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """The quarantined rows, with the columns of ``schema`` and their ``reason``."""
-    return _ingested(spark, out_dir, schema).where(F.col("reason").isNotNull())
+    return _ingested(spark, out_dir, schema).where("quarantined").select(*schema.names, "reason")
 
 
 def write_partitioned(rows: DataFrame, path: str, partition_column: str) -> None:

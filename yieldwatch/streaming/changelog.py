@@ -10,8 +10,8 @@ results: a restart neither loses nor doubles rows.  The current table is the
 newest version of each key across the changelog.
 
 There is no watermark: rows for old days must still count whenever they
-arrive, so state is kept for every key; with many keys, use the RocksDB
-state store provider.
+arrive, so state is kept for every key, in RocksDB, which holds it on disk
+instead of in the executors' memory.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from pyspark.sql.types import StructType
 from yieldwatch.sources.tables import read_if_stored
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` (names matching ``pattern``) as a stream."""
@@ -51,6 +55,8 @@ def start_update_stream(aggregated: DataFrame, state_dir: str, name: str, availa
     which suits scheduled runs; otherwise it keeps running on
     ``processing_time``.
     """
+    # A stream takes the session's settings as it starts.
+    aggregated.sparkSession.conf.set(STATE_STORE, ROCKSDB)
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(changelog_writer(os.path.join(state_dir, name, "changelog")))
