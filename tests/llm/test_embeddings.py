@@ -30,5 +30,18 @@ def test_links_equal_all_pairs(spark):
         *[(0, i) for i in range(1000, 1006)], (1, 1006), (1, 1006)]
 
 
+def test_recall_holds_when_the_table_outgrows_the_window(spark):
+    rng = np.random.default_rng(2)
+    one, other = rng.normal(size=(2, 6000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    rows = np.concatenate([one, 0.901 * one + np.sqrt(1 - 0.901 ** 2) * other])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<float>")
+    # A small window stands for a table many times larger.
+    linked = near_vectors(table, neighbours=4).where("n_links > 0").count()
+    assert linked >= 0.98 * len(rows)
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
