@@ -43,5 +43,14 @@ def test_recall_holds_when_the_table_outgrows_the_window(spark):
     assert linked >= 0.98 * len(rows)
 
 
+def test_a_vector_between_two_others_joins_both(spark):
+    turns = np.radians([0, 50, 25])
+    table = spark.createDataFrame([(i, [float(np.cos(t)), float(np.sin(t))]) for i, t in enumerate(turns)],
+                                  "vec_id long, embedding array<double>")
+    # Without planes the one pass is in the order of the ids.
+    found = near_vectors(table, passes=1, planes=0).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(1, 0), (1, 0), (2, 0)]
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

@@ -94,8 +94,24 @@ def _keyed(directions: DataFrame, passes: range, planes: int, seed: int) -> Data
     return rows.select(F.posexplode("keys").alias("pass", "key"), F.size("vector").alias("size"), "id", "vector")
 
 
+def first_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places, the first one that the links between ``a`` and ``b`` lead to."""
+    first = np.arange(size)
+    while len(a):
+        one, other = first[a], first[b]
+        np.minimum.at(first, np.maximum(one, other), np.minimum(one, other))
+        while (first[first] != first).any():
+            first = first[first]
+        apart = first[a] != first[b]
+        a, b = a[apart], b[apart]
+    return first
+
+
 def _neighbour_links(rows: DataFrame, neighbours: int, cosine: float) -> DataFrame:
-    """Each vector with the nearest one before it, in each pass's order, that is close enough."""
+    """Each vector with the first one of its batch that close neighbours lead to, in each pass's order.
+
+    That is one row a vector at most, and it connects all that the pairs found connect.
+    """
     order = ["pass", "size", "key", "id"]
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -110,15 +126,17 @@ def _neighbour_links(rows: DataFrame, neighbours: int, cosine: float) -> DataFra
             for own in np.unique(place):
                 at = np.flatnonzero(place == own)
                 unit = _units(rows["vector"].take(pa.array(at)))
+                pairs = []
                 for start in range(0, len(at), 512):
                     low, end = max(0, start - neighbours), min(start + 512, len(at))
                     back = np.arange(start, end)[:, None] - np.arange(low, end)
                     close = (unit[start:end] @ unit[low:end].T >= cosine) & (back > 0) & (back <= neighbours)
                     close[at[start:end] < new] = False
-                    linked = np.flatnonzero(close.any(1))
-                    nearest = close.shape[1] - 1 - close[linked, ::-1].argmax(1)
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(at[start + linked])).combine_chunks(),
-                                                      ids.take(pa.array(at[low + nearest])).combine_chunks()], ["a", "b"])
+                    pairs.append(np.argwhere(close) + (start, low))
+                first = first_connected(len(at), *np.concatenate(pairs).T)
+                linked = np.flatnonzero(first != np.arange(len(at)))
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(at[linked])).combine_chunks(),
+                                                  ids.take(pa.array(at[first[linked]])).combine_chunks()], ["a", "b"])
             held = rows.slice(max(0, len(rows) - neighbours)).combine_chunks().to_batches()[0]
 
     kind = rows.schema["id"].dataType.simpleString()
