@@ -8,6 +8,7 @@ import zlib
 from tests.llm.texts import documents
 from yieldwatch.llm.language import language_report
 from yieldwatch.llm.quality import quality_report
+from yieldwatch.llm.tables import training_sample
 from yieldwatch.llm.toxicity import toxicity_report
 
 ODD = [None, "", " \n", "123 456 !!", "x" * 200_000]
@@ -37,6 +38,15 @@ def assert_learned(found, labels, fold):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in found)
 
 
+def test_long_texts_leave_every_label_its_sample(spark):
+    rows = [(i, "long " * 1000 if i % 2 else "short", "s", "aa") for i in range(40)]
+    rows += [(100 + i, "long " * (1000 + i), "s", "bb") for i in range(8)]
+    sample = training_sample(documents(spark, rows), None, "doc_id", "text", "lang", (4, 2), 1000, 4000)
+    assert sample.count(("short", "aa")) == sum(not is_held_out(i, (4, 2)) for i in range(0, 40, 2))
+    least = min(i for i in range(8) if not is_held_out(100 + i, (4, 2)))
+    assert [t for t, label in sample if label == "bb"] == ["long " * (1000 + least)]
+
+
 def test_toxic_texts_with_unseen_spellings(spark):
     def make(rng, y):
         text = prose(rng, ["lo", "mi", "ta", "ren", "sul"], rng.randrange(8, 200))

@@ -62,7 +62,9 @@ def training_sample(docs: DataFrame, labels: DataFrame | None, id_col: str, text
 
     At most ``max_rows`` rows per label and ``max_chars`` characters in all are
     taken, in the order of a hash of the id, so the sample is the same on every
-    run and never outgrows the driver.
+    run and never outgrows the driver.  Each label has an equal share of the
+    characters; a text that doesn't fit into what is left of it is passed over.
+    Only a label without any text that fits gives its shortest one all the same.
     """
     rows = docs if labels is None else docs.select(id_col, text_col).join(
         labels.select(id_col, label).where(F.col(label).isNotNull()), id_col)
@@ -70,12 +72,14 @@ def training_sample(docs: DataFrame, labels: DataFrame | None, id_col: str, text
     rows = rows.select(F.xxhash64(id_col).alias("_order"), F.col(text_col).alias("text"), F.col(label).alias("label"))
     kinds = [r[0] for r in rows.select("label").distinct().orderBy("label").limit(1000).collect()]
     sample = []
+    share = max_chars // max(len(kinds), 1)
     for kind in kinds:
         used = 0
-        best = rows.where(F.col("label") == F.lit(kind)).orderBy("_order", "text").limit(max_rows)
-        for row in best.toLocalIterator():
+        # Texts beyond the whole share come last, the shortest of them first.
+        order = F.greatest(F.length("text"), F.lit(share)), "_order", "text"
+        for row in rows.where(F.col("label") == F.lit(kind)).orderBy(*order).limit(max_rows).toLocalIterator():
+            if used and used + len(row.text) > share:
+                continue
             used += len(row.text)
-            if used > max_chars // len(kinds):
-                break
             sample.append((row.text, row.label))
     return sample
