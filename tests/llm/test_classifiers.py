@@ -6,7 +6,7 @@ import random
 import zlib
 
 from tests.llm.texts import documents
-from yieldwatch.llm.language import language_report
+from yieldwatch.llm.language import detect_language, language_report, train
 from yieldwatch.llm.quality import quality_report
 from yieldwatch.llm.tables import training_sample
 from yieldwatch.llm.toxicity import toxicity_report
@@ -83,3 +83,20 @@ def test_languages(spark):
     assert [found[1000 + i].lang_pred == "und" for i in range(len(ODD))] == [True, True, True, True, False]
     assert found[2000].rejected and found[2000].lang_pred in sounds
     assert {r.lang_pred for r in language_report(documents(spark, [(1, "text")])).collect()} == {"und"}
+
+
+def test_a_language_with_few_labelled_texts_keeps_its_others(spark):
+    rng = random.Random(6)
+    sounds = {"aa": ["ka", "ru", "mo", "shi", "te"], "bb": ["stra", "chen", "ung", "ver", "keit"],
+              "cc": ["ión", "ez", "que", "lla", "ñor", "gui", "bre", "hoy", "fa", "jod", "pix", "win"]}
+
+    def text(lang):
+        return " ".join(prose(rng, sounds[lang], rng.randrange(8, 60)))
+
+    many = [(text(lang), lang) for lang in ("aa", "bb") for _ in range(200)]
+    docs = documents(spark, [(i, text("cc"), "s") for i in range(200)] + [(1000, "Съешь же ещё этих мягких булок " * 4, "s")])
+    for few in (1, 3, 10):
+        found = detect_language(docs, train(many + [(text("cc"), "cc") for _ in range(few)])).where("rejected").collect()
+        assert [r.doc_id for r in found] == [1000]
+    # With nothing to compare with, no text with letters is beyond a limit.
+    assert detect_language(docs, train([(text("cc"), "cc")])).where("rejected").isEmpty()
