@@ -58,6 +58,18 @@ def test_a_changed_word_leaves_a_proximity_match(spark):
     assert sorted((r.start, r.end) for r in found if r.exact) == [(0, 15), (20, 32)] or any(not r.exact for r in found)
 
 
+def test_foreign_words_in_a_passage_leave_a_proximity_match(spark):
+    phrase = [f"p{i}" for i in range(40)]
+    benchmark = spark.createDataFrame([(1, " ".join(phrase))], "item_id long, text string")
+    replaced = [f"x{i}" if i % 10 == 9 else word for i, word in enumerate(phrase)]
+    added = [*phrase[:9], "x", *phrase[9:18], "y", *phrase[18:27]]
+    # Wherever in the text the passage begins.
+    texts = [[f"z{i}" for i in range(before)] + passage for before in range(9) for passage in (replaced, added)]
+    docs = documents(spark, [(i, " ".join(text)) for i, text in enumerate([*texts, phrase[:9]])])
+    found = contamination(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_items, r.n_near_items) for r in found] == [(0, 1)] * len(texts) + [(0, 0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.contaminated for r in contamination(documents(spark, [(1, "a b")]), none).collect()] == [False]

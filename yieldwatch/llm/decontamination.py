@@ -1,9 +1,9 @@
 """Benchmark passages in training texts, found through a distributed positional index.
 
 The index stores postings of training words: which word stands where in which
-document.  A passage of ``window`` benchmark words can only occur inside a run of as many
-benchmark words, so only such runs are stored.  For every passage the word with
-the shortest posting list is the anchor; its postings, shifted by the anchor's
+document.  A passage of ``window`` benchmark words, even with a word changed here and there,
+can only occur where nearly all words are benchmark words, so only such runs are
+stored.  For every half passage the word with the shortest posting list is the anchor; its postings, shifted by the anchor's
 offset in the item, are the places where the item can start.  There the item's
 words are laid over the stored run, and stretches of ``window`` equal words are
 exact matches.  Several anchors of an item at nearly the same shift, without an exact match, are
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldwatch.llm.tables import keep
@@ -28,6 +28,8 @@ WORD_BREAKS = separators(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 WORD_BREAKS[65:91] = False
 # Slots of the filter that tells possible benchmark words from others: 2 MB at any size.
 FILTER_SLOTS = 1 << 24
+# One word in so many may be none of the benchmark's inside a run.
+FOREIGN = 5
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -61,7 +63,7 @@ def _word_filter(items: DataFrame) -> np.ndarray:
 
 def positional_index(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``(row, doc_id, n_words, starts, lengths, terms)``: each document's runs of benchmark words.
+    """``(row, doc_id, n_words, starts, lengths, terms)``: each document's runs of mostly benchmark words.
 
     Run ``i`` begins at word ``starts[i]``; the runs' word hashes follow each
     other in ``terms``.  Shorter items shorten the runs that are kept.
@@ -75,12 +77,16 @@ def positional_index(docs: DataFrame, items: DataFrame, window: int = WINDOW, id
                 slot = w.hashes & np.uint64(FILTER_SLOTS - 1)
                 # A text's last word ends its run: each text gets a gap after it.
                 gap = np.repeat(np.arange(len(w.bounds) - 1), np.diff(w.bounds))
-                hit = np.zeros(len(slot) + len(w.bounds) + 1, dtype=np.int8)
+                hit = np.full(len(slot) + len(w.bounds) + 1, -shortest)
                 hit[np.arange(len(slot)) + gap + 1] = bits.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
-                edge = np.diff(hit)
+                total = np.concatenate([[0], np.cumsum(hit)])
+                dense = (total[shortest:] - total[:-shortest] >= shortest - shortest // FOREIGN).astype(np.int64)
+                cover = np.zeros(len(hit) + 1, dtype=np.int64)
+                cover[:len(dense)] += dense
+                cover[shortest:shortest + len(dense)] -= dense[:len(cover) - shortest]
+                edge = np.diff((np.cumsum(cover) > 0).astype(np.int8))
                 start, end = np.flatnonzero(edge == 1) + 1, np.flatnonzero(edge == -1) + 1
-                long = end - start >= shortest
-                start, length = start[long], (end - start)[long]
+                length = end - start
                 text = np.searchsorted(w.bounds[1:] + np.arange(1, len(w.bounds)), start - 1, side="right")
                 start = start - 1 - text
                 runs = np.searchsorted(text, np.arange(len(w.bounds)))
@@ -99,7 +105,7 @@ def positional_index(docs: DataFrame, items: DataFrame, window: int = WINDOW, id
 
 
 def _anchors(items: DataFrame, postings: DataFrame, window: int) -> DataFrame:
-    """``(term, item, at)``: of each window of an item, the word with the fewest postings."""
+    """``(term, item, at)``: of each half window of an item, the word with the fewest postings."""
     lengths = postings.groupBy("term").agg(F.count("*").alias("n"))
     words = items.select("item", F.posexplode("terms").alias("at", "term"))
     counted = words.join(lengths, "term").groupBy("item").agg(
@@ -112,7 +118,7 @@ def _anchors(items: DataFrame, postings: DataFrame, window: int) -> DataFrame:
                 n, term = np.full(size, -1), np.zeros(size, np.int64)
                 for w in words:
                     n[w["at"]], term[w["at"]] = w["n"], w["term"]
-                views = np.lib.stride_tricks.sliding_window_view(n, min(window, size))
+                views = np.lib.stride_tricks.sliding_window_view(n, min(max(window // 2, 1), size))
                 views = views[(views >= 0).all(1)], np.flatnonzero((views >= 0).all(1))
                 out += [(int(term[at]), item, int(at)) for at in np.unique(views[0].argmin(1) + views[1])] if len(views[1]) else []
             if out:
@@ -165,11 +171,13 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW, slac
 
     exact = keep(laid.select("row", "run", "item_id", "words", "phrase", "shifts").mapInArrow(
         lay, "row long, item_id string, start int, end int, exact boolean"), "passages")
-    near = shifts.groupBy("row", "item", F.floor(F.col("run") + F.col("shift")) .alias("line")).agg(
-        F.collect_set("at").alias("ats"), F.min(F.col("run") + F.col("pos")).alias("start"),
-        F.max(F.col("run") + F.col("pos") + 1).alias("end"))
-    near = near.groupBy("row", "item", F.floor(F.col("line") / slack).alias("line")).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("n"), F.min("start").alias("start"), F.max("end").alias("end"))
+    near = shifts.groupBy("row", "item", (F.col("run") + F.col("shift")).alias("line")).agg(
+        F.collect_set(F.struct("at", (F.col("run") + F.col("pos")).alias("place"))).alias("hits"))
+    close = Window.partitionBy("row", "item").orderBy("line").rangeBetween(0, slack - 1)
+    near = near.select("row", "item", F.flatten(F.collect_list("hits").over(close)).alias("hits"))
+    # A document word that stands for several anchors counts once.
+    near = near.select("row", "item", F.array_min("hits.place").alias("start"), (F.array_max("hits.place") + 1).alias("end"), F.least(
+        F.size(F.array_distinct("hits.at")), F.size(F.array_distinct("hits.place"))).alias("n"))
     near = near.where(F.col("n") >= near_anchors).join(items.select("item", "item_id"), "item").join(
         exact.select("row", "item_id").distinct(), ["row", "item_id"], "left_anti")
     return exact.union(near.select("row", "item_id", F.col("start").cast("int"), F.col("end").cast("int"), F.lit(False)))
