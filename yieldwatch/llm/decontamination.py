@@ -145,8 +145,11 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW, slac
     anchors = keep(_anchors(items, postings, window), "anchors")
     shifts = postings.join(anchors, "term").select("row", "run", "item", (F.col("pos") - F.col("at")).alias("shift"), "pos", "at")
     shifts = keep(shifts, "shifts")
-    # An item's words are laid over the run once for each distinct shift.
-    places = shifts.groupBy("row", "run", "item").agg(F.collect_set("shift").alias("shifts"))
+    # An item's words are laid over the run once for each distinct shift.  A whole window has an anchor in
+    # each of its halves, so one anchor alone is enough only for items shorter than that.
+    needed = items.select("item", F.when(F.size("terms") >= max(window, 2), min(window, 2)).otherwise(1).alias("needed"))
+    places = shifts.groupBy("row", "run", "item", "shift").agg(F.count("*").alias("n")).join(needed, "item").where("n >= needed")
+    places = places.groupBy("row", "run", "item").agg(F.collect_list("shift").alias("shifts"))
     laid = places.join(runs, ["row", "run"]).join(items.select("item", "item_id", F.col("terms").alias("phrase")), "item")
 
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
