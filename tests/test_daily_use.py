@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from tests.rows import registry_pages, responses
+from tests.rows import d, registry_pages, responses, revenue
 from yieldwatch.operators import breakdowns, profitability, visitors
 from yieldwatch.sinks.reports import read_csv, write_csv
 from yieldwatch.sinks.visitors_table import upsert_site_visitors
@@ -31,6 +31,12 @@ def test_a_day_alone_equals_that_day_of_the_range(spark, small_dir, name):
     assert rounded(run(day, day)) == rounded(everything.where(F.col("date") == F.lit(day)))
 
 
+def test_a_domain_change_after_a_long_pause_counts_within_the_range(spark):
+    rows = [(1, "a.example", "2024-01-05 10:00:00", "2024-01-05", 5.0), (1, "b.example", "2024-06-05 10:00:00", "2024-06-05", 5.0)]
+    found = breakdowns.site_domain_changes(revenue(spark, rows), d("2024-01-01"), d("2024-12-31"))
+    assert [(r.previous_domain, r.domain) for r in found.collect()] == [("a.example", "b.example")]
+
+
 def test_domains_survive_csv(spark, tmp_path):
     rows = [(1, " a.example"), (2, "b.example "), (3, ""), (4, 'c,"d"')]
     table = spark.createDataFrame(rows, "site_id long, domain string")

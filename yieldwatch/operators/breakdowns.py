@@ -65,7 +65,7 @@ def site_domain_changes(revenue: DataFrame, start: dt.date, end: dt.date, lookba
 
     The window runs over each site's short daily series (one row per day), so
     a site holding many rows still has only one row per day here.  A previous
-    day counts up to ``lookback_days`` back, also before ``start``.
+    day before ``start`` counts up to ``lookback_days`` back, one in the range always.
     """
     first = start - dt.timedelta(days=lookback_days)
     daily = latest_revenue(revenue_snapshot_totals(revenue_rows_for_days(revenue, first, end)))
@@ -78,7 +78,7 @@ def site_domain_changes(revenue: DataFrame, start: dt.date, end: dt.date, lookba
     )
     return with_previous.where(
         (F.col("date") >= F.lit(start).cast("date"))
-        & (F.date_diff("date", "previous_date") <= lookback_days)
+        & ((F.col("previous_date") >= F.lit(start).cast("date")) | (F.date_diff("date", "previous_date") <= lookback_days))
         & F.col("previous_domain").isNotNull() & (F.col("previous_domain") != F.col("domain"))
     ).select("site_id", "date", "previous_date", "previous_domain", "domain")
 
