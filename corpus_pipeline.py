@@ -7,6 +7,7 @@ keeps, with the same columns; the last returns token pieces with their place in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldwatch.llm.decontamination import contamination
 from yieldwatch.llm.language import detect_language, fit_language_model
@@ -17,9 +18,12 @@ from yieldwatch.llm.tables import keep, read, without
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in none of the languages that the labelled documents are in."""
+    """Drop texts in none of the languages that the labelled documents are in.
+
+    Without any labelled document, every text with a letter is kept.
+    """
     if docs.where("lang is not null and length(text) > 0").isEmpty():
-        return docs.limit(0)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return without(docs, detect_language(docs, fit_language_model(docs)).where("rejected").select("doc_id"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 
+from corpus_pipeline import known_languages
 from tests.llm.texts import documents
 from yieldwatch.llm.language import detect_language, language_report, train
 from yieldwatch.llm.quality import quality_report
@@ -100,3 +101,8 @@ def test_a_language_with_few_labelled_texts_keeps_its_others(spark):
         assert [r.doc_id for r in found] == [1000]
     # With nothing to compare with, no text with letters is beyond a limit.
     assert detect_language(docs, train([(text("cc"), "cc")])).where("rejected").isEmpty()
+
+
+def test_without_labels_every_text_with_letters_stays(spark):
+    docs = documents(spark, [*enumerate(ODD), (10, "Съешь ещё")])
+    assert sorted(r.doc_id for r in known_languages(spark, docs, "").collect()) == [4, 10]
