@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "revenue_snapshots",
     "cost_snapshots",
+    "campaign_stats",
     "request_counts",
     "registry_pages",
     "visitor_responses",

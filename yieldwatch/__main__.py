@@ -78,8 +78,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} writes reports: name their folder with --out")
     spark = build_session(args.master) if args.master else build_session()
     if "out_dir" in accepted:
-        for name, path in fn(spark, args.tables_dir, args.out, **kwargs).items():
-            print(f"{name}: {path}")
+        written = fn(spark, args.tables_dir, args.out, **kwargs)
+        if isinstance(written, dict):
+            for name, path in written.items():
+                print(f"{name}: {path}")
+        else:
+            written.show(1000, truncate=False)
         return 0
     result = fn(spark, args.tables_dir, **kwargs)
     if args.out:

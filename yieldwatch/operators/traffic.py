@@ -51,6 +51,23 @@ def traffic_report(requests: DataFrame, registry: DataFrame, responses: DataFram
     return traffic_for_domains(requests, responses, registered_domains(registry), start, end)
 
 
+def matched_traffic_report(requests: DataFrame, domain_map: DataFrame, responses: DataFrame, start: dt.date,
+                           end: dt.date) -> DataFrame:
+    """The traffic report with visitors of the analytics site that ``domain_map`` names for each request domain.
+
+    ``analytics_domain`` tells whose visitors they are.  Spellings of one domain share
+    that site's visitors, so ``visitors`` must not be added up over them.
+    """
+    daily = requests_by_day(requests, start, end)
+    visitors = daily_site_visitors(responses, start, end).select(
+        F.col("domain").alias("analytics_domain"), "date", "visitors")
+    mapped = daily.join(domain_map.select("site_id", "domain", "analytics_domain"), ["site_id", "domain"], "left")
+    rows = mapped.join(visitors, ["analytics_domain", "date"], "left")
+    seen = F.when(F.col("analytics_domain").isNotNull(), F.coalesce(F.col("visitors"), F.lit(0).cast("bigint")))
+    return with_ratios(rows.select("site_id", "date", "domain", "analytics_domain", "total_requests",
+                                   seen.alias("visitors")))
+
+
 def selected_domains(registry: DataFrame, selection="all") -> DataFrame:
     """Non-null domains at the chosen 1-based registry positions.
 

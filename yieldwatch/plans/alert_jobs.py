@@ -5,9 +5,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldwatch import config
-from yieldwatch.operators import alerts, breakdowns, diagnostics, profitability, snapshots
+from yieldwatch.operators import (
+    alerts,
+    breakdowns,
+    campaigns,
+    diagnosis,
+    diagnostics,
+    forecast,
+    intraday,
+    profitability,
+    snapshots,
+)
 from yieldwatch.sources import tables
 
 
@@ -212,3 +223,46 @@ def site_margin_trend(spark: SparkSession, tables_dir: str, start: dt.date = con
     """Rolling 7-day margin per site and day, against the 7 days before."""
     costs, revenue = _facts(spark, tables_dir)
     return profitability.site_margin_trend(costs, revenue, start, end)
+
+
+def campaign_return(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                    end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """Each campaign's cost against its part of the site's revenue, best returns of a day first."""
+    costs, revenue = _facts(spark, tables_dir)
+    return campaigns.campaign_return(costs, revenue, tables.campaign_stats(spark, tables_dir), start, end)
+
+
+def alert_diagnosis(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                    end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """The step between paid click and revenue at which each alert site loses its money."""
+    costs, revenue = _facts(spark, tables_dir)
+    return diagnosis.alert_diagnosis(costs, revenue, tables.campaign_stats(spark, tables_dir),
+                                     tables.visitor_responses(spark, tables_dir),
+                                     tables.request_counts(spark, tables_dir), start, end)
+
+
+def site_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a live site had no revenue rows or no ad requests, with their cost."""
+    costs, revenue = _facts(spark, tables_dir)
+    return diagnosis.site_outages(costs, revenue, tables.request_counts(spark, tables_dir))
+
+
+def intraday_spend_guard(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                         end: dt.date = config.DEFAULT_END, max_revenue: float = config.MAX_REVENUE) -> DataFrame:
+    """Cost snapshots at which a site had spent while its revenue known by then stayed low."""
+    costs, revenue = _facts(spark, tables_dir)
+    return intraday.intraday_spend_guard(costs, revenue, start, end, max_revenue)
+
+
+def alert_forecast(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
+                   end: dt.date | None = None) -> DataFrame:
+    """How likely each site is to be in the alert, for every day with costs and the day after the last."""
+    costs, revenue = _facts(spark, tables_dir)
+    if start and end:
+        return forecast.alert_forecast(costs, revenue, start, end)
+    days = forecast.forecast_days(costs)
+    first, last = days.agg(F.min("report_date"), F.max("report_date")).first()
+    if first is None:
+        return forecast.alert_forecast(costs, revenue, config.DEFAULT_START, config.DEFAULT_END)
+    rows = forecast.alert_forecast(costs, revenue, start or first, end or last)
+    return rows.join(days, "report_date", "left_semi")

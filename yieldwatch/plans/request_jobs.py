@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldwatch import config
-from yieldwatch.operators import approx, profitability, requests
+from yieldwatch.operators import approx, profitability, requests, sketches
+from yieldwatch.session import run_dir
 from yieldwatch.sources import tables
+from yieldwatch.sources.ingest import write_partitioned
 
 START = config.DEFAULT_START
 END = config.DEFAULT_END
@@ -110,3 +112,18 @@ def revenue_per_thousand_requests(spark: SparkSession, tables_dir: str, start: d
     return profitability.revenue_per_thousand_requests(
         tables.revenue_snapshots(spark, tables_dir), tables.request_counts(spark, tables_dir), start, end
     )
+
+
+def daily_distinct_sketches(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
+                            end: dt.date | None = None, table_path: str | None = None,
+                            lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Distinct sites and domains of a range, or of the week and month up to each day, from stored daily summaries.
+
+    The summaries of the days in the ad requests replace their own days in ``table_path`` and no others.
+    """
+    table_path = table_path or run_dir(spark, "daily_distinct_sketches")
+    summaries = sketches.daily_summaries(tables.request_counts(spark, tables_dir))
+    write_partitioned(summaries, table_path, "date")
+    stored = spark.read.schema(summaries.schema).parquet(table_path)
+    ranges = sketches.single_range(stored, start, end) if start and end else sketches.trailing_ranges(stored, list(lengths))
+    return sketches.distinct_counts(stored, ranges)

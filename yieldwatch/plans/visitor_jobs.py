@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldwatch import config
-from yieldwatch.operators import traffic, visitors
+from yieldwatch.operators import domain_matching, traffic, visitors
 from yieldwatch.session import run_dir
 from yieldwatch.sinks.visitors_table import upsert_site_visitors
-from yieldwatch.sources import registry, tables
+from yieldwatch.sources import fetch, registry, tables
 
 DAY = config.DEFAULT_REPORT_DAY
 START = config.DEFAULT_START
@@ -136,3 +139,62 @@ def domain_visitor_gap(spark: SparkSession, tables_dir: str, start: dt.date = ST
 def visitor_drops(spark: SparkSession, tables_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Domain-days whose visitors fell below half of the previous week's mean."""
     return visitors.visitor_drops(tables.visitor_responses(spark, tables_dir), start, end)
+
+
+def analytics_domain_map(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the table that maps each site's request domains to analytics sites, and return it."""
+    table_path = table_path or run_dir(spark, "analytics_domain_map")
+    found = domain_matching.analytics_domain_map(tables.request_counts(spark, tables_dir), _pages(spark, tables_dir))
+    found.write.mode("overwrite").parquet(table_path)
+    return spark.read.schema(found.schema).parquet(table_path)
+
+
+def matched_traffic_report(spark: SparkSession, tables_dir: str, start: dt.date = START,
+                           end: dt.date = END) -> DataFrame:
+    """Requests against visitors, also where the site list spells a domain differently."""
+    return traffic.matched_traffic_report(tables.request_counts(spark, tables_dir),
+                                          analytics_domain_map(spark, tables_dir),
+                                          tables.visitor_responses(spark, tables_dir), start, end)
+
+
+def fetch_registered_sites(spark: SparkSession, tables_dir: str, transport_factory: Callable[[], fetch.Transport],
+                           start: dt.date, end: dt.date | None = None, responses_path: str | None = None,
+                           max_requests_per_second: float = 10.0) -> DataFrame:
+    """Fetch the visitors of every registered site for a day or range; returns every stored response.
+
+    Run again with the same ``responses_path``, it goes on where it was stopped.
+    """
+    sites = registry.registered_domains(_pages(spark, tables_dir))
+    work = fetch.range_requests(sites, start, end) if end and end != start else fetch.day_requests(sites, start)
+    path = responses_path or run_dir(spark, "visitor_fetch")
+    return fetch.fetch_missing(work, transport_factory, path, max_requests_per_second)
+
+
+def refresh_visitors(spark: SparkSession, tables_dir: str, transport_factory: Callable[[], fetch.Transport],
+                     start: dt.date, end: dt.date, store: str | None = None, run: str = "1",
+                     max_requests_per_second: float = 10.0) -> DataFrame:
+    """Fetch the visitor counts still lacking for a range and merge them into the visitors table; returns the table.
+
+    ``store`` holds the fetched responses, one folder per ``run``, and the visitors table.  A stopped run,
+    started again under its name, asks only for what it hasn't stored; a new name also repeats what
+    failed before.  The merge takes the newest success per domain and day among all
+    responses of the range, so repeating it changes nothing.
+    """
+    store = store or run_dir(spark, "visitor_refresh")
+    known = tables.visitor_responses(spark, tables_dir)
+    fetched_path = os.path.join(store, "responses")
+    earlier = tables.read_if_stored(spark, fetched_path)
+    if earlier is not None:
+        # What this run has stored already is left to the fetch, which skips it.
+        earlier = earlier.where(F.col("run").cast("string") != run).select(*known.columns)
+    pending = visitors.pending_visitor_fetches(
+        _pages(spark, tables_dir), known if earlier is None else known.union(earlier), start, end)
+    work = pending.select("domain", F.lit("day").alias("period"), F.col("date").alias("date_from"),
+                          F.col("date").alias("date_to"))
+    fetched = fetch.fetch_missing(work, transport_factory, os.path.join(fetched_path, f"run={run}"),
+                                  max_requests_per_second)
+    responses = known.union(fetched.select(*known.columns))
+    if earlier is not None:
+        responses = responses.union(earlier)
+    in_range = F.col("date_from").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return upsert_site_visitors(spark, os.path.join(store, "site_visitors"), responses.where(in_range))

@@ -31,6 +31,16 @@ COST_SNAPSHOTS = StructType([
     StructField("cost", DoubleType()),
 ])
 
+CAMPAIGN_STATS = StructType([
+    StructField("site_id", LongType()),
+    StructField("campaign_id", LongType()),
+    StructField("date", DateType()),
+    StructField("device", StringType()),
+    StructField("campaign_name", StringType()),
+    StructField("status", StringType()),
+    StructField("clicks", LongType()),
+])
+
 REQUEST_COUNTS = StructType([
     StructField("site_id", LongType()),
     StructField("domain", StringType()),
@@ -69,6 +79,7 @@ CATALOG_COLUMNS = StructType([
 TABLES = {
     "revenue_snapshots": REVENUE_SNAPSHOTS,
     "cost_snapshots": COST_SNAPSHOTS,
+    "campaign_stats": CAMPAIGN_STATS,
     "request_counts": REQUEST_COUNTS,
     "registry_pages": REGISTRY_PAGES,
     "visitor_responses": VISITOR_RESPONSES,

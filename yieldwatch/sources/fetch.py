@@ -10,7 +10,8 @@ body; parsing happens later, in the JVM, from the stored responses.
 
 Fetching is a side effect: write the result once (``fetch_and_store``)
 before using it, so that a re-planned or retried stage does not call the
-service again.
+service again.  A long work list is fetched in waves (``fetch_missing``), each
+stored before the next begins, so a stopped run goes on where it was.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from yieldwatch.schemas import FETCHED_RESPONSE
+from yieldwatch.sources.tables import read_if_stored
 
 # The service's stats endpoint and request parameters: path, and the metric asked for.
 STATS_PATH = "/stats/timeseries"
@@ -35,6 +38,16 @@ STATS_METRICS = "visitors"
 # Seconds to wait for one stats response.
 FETCH_TIMEOUT_SECONDS = 30.0
 
+# Statuses by which the service asks for patience, how often a request is sent in all,
+# and the seconds to wait before the second time; each further wait doubles, up to the longest.
+BUSY_STATUSES = (429, 503)
+MAX_ATTEMPTS = 4
+FIRST_WAIT_SECONDS = 1.0
+LONGEST_WAIT_SECONDS = 60.0
+
+# What a request is known by.
+REQUEST_KEYS = ["domain", "period", "date_from", "date_to"]
+
 # A transport answers one stats request with ``(status, body)``.
 Transport = Callable[[str, str, dt.date, dt.date], tuple[int, str]]
 
@@ -75,31 +88,40 @@ class HttpStatsTransport:
             return 0, json.dumps({"error": str(err)})
 
 
-def _fetch_partitions(transport_factory: Callable[[], Transport], min_interval: float, clock=time):
+def _fetch_partitions(transport_factory: Callable[[], Transport], min_interval: float, clock=time, attempts: int = 1):
+    """The task that fetches its rows, calls at least ``min_interval`` seconds apart.
+
+    While the service answers that it is busy, a request is sent up to ``attempts`` times, after growing
+    pauses; the whole task pauses with it.  Every answer becomes a row.
+    """
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         last = None
         for batch in batches:
             rows = []
             for item in batch.itertuples(index=False):
-                if last is not None:
-                    wait = min_interval - (clock.monotonic() - last)
-                    if wait > 0:
-                        clock.sleep(wait)
-                last = clock.monotonic()
-                try:
-                    status, body = transport(item.domain, item.period, item.date_from, item.date_to)
-                except Exception as err:  # one site's failure must not stop the others
-                    status, body = 0, json.dumps({"error": f"{type(err).__name__}: {err}"})
-                rows.append({
-                    "domain": item.domain,
-                    "period": item.period,
-                    "date_from": item.date_from,
-                    "date_to": item.date_to,
-                    "fetched_at": pd.Timestamp.now(tz="UTC"),
-                    "status": int(status),
-                    "body": body,
-                })
+                for attempt in range(attempts):
+                    pause = min(FIRST_WAIT_SECONDS * 2 ** (attempt - 1), LONGEST_WAIT_SECONDS) if attempt else 0.0
+                    if last is not None:
+                        wait = max(min_interval, pause) - (clock.monotonic() - last)
+                        if wait > 0:
+                            clock.sleep(wait)
+                    last = clock.monotonic()
+                    try:
+                        status, body = transport(item.domain, item.period, item.date_from, item.date_to)
+                    except Exception as err:  # one site's failure must not stop the others
+                        status, body = 0, json.dumps({"error": f"{type(err).__name__}: {err}"})
+                    rows.append({
+                        "domain": item.domain,
+                        "period": item.period,
+                        "date_from": item.date_from,
+                        "date_to": item.date_to,
+                        "fetched_at": pd.Timestamp.now(tz="UTC"),
+                        "status": int(status),
+                        "body": body,
+                    })
+                    if status not in BUSY_STATUSES:
+                        break
             yield pd.DataFrame(rows, columns=FETCHED_RESPONSE.names)
 
     return fetch
@@ -120,7 +142,7 @@ def range_requests(sites: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def fetch_visitor_stats(work: DataFrame, transport_factory: Callable[[], Transport],
-                        max_requests_per_second: float = 10.0, partitions: int = 4) -> DataFrame:
+                        max_requests_per_second: float = 10.0, partitions: int = 4, attempts: int = 1) -> DataFrame:
     """Responses of every request in ``work``, fetched by ``partitions`` parallel tasks.
 
     Each task gets ``max_requests_per_second / partitions`` of the budget.
@@ -129,7 +151,7 @@ def fetch_visitor_stats(work: DataFrame, transport_factory: Callable[[], Transpo
     """
     interval = partitions / max_requests_per_second if max_requests_per_second > 0 else 0.0
     spread = work.where(F.col("domain").isNotNull()).repartition(partitions)
-    fetched = spread.mapInPandas(_fetch_partitions(transport_factory, interval), FETCHED_RESPONSE)
+    fetched = spread.mapInPandas(_fetch_partitions(transport_factory, interval, attempts=attempts), FETCHED_RESPONSE)
     response_id = F.abs(F.xxhash64("domain", "period", "date_from", "date_to", "fetched_at"))
     return fetched.select(response_id.alias("response_id"), *FETCHED_RESPONSE.names)
 
@@ -142,3 +164,25 @@ def fetch_and_store(work: DataFrame, transport_factory: Callable[[], Transport],
     batch_path = f"{path.rstrip('/')}/batch={stamp}"
     fetched.write.mode("error").parquet(batch_path)
     return work.sparkSession.read.parquet(batch_path)
+
+
+def fetch_missing(work: DataFrame, transport_factory: Callable[[], Transport], path: str,
+                  max_requests_per_second: float = 10.0, partitions: int = 4, wave: int = 2000) -> DataFrame:
+    """Fetch what the table at ``path`` has no response to yet; returns all of it.
+
+    ``path`` belongs to one run.  Its requests are sent in waves of at most ``wave``,
+    and a wave's responses appear together once it is complete.  Started again after a
+    stop, the run asks only for what isn't stored; a task that fails within a wave repeats
+    its own requests, but only one set of answers is kept.
+    """
+    spark = work.sparkSession
+    work = work.select(*REQUEST_KEYS).where(F.col("domain").isNotNull()).distinct()
+    schema = StructType([StructField("response_id", LongType()), *FETCHED_RESPONSE.fields])
+    while True:
+        stored = read_if_stored(spark, path, schema)
+        missing = work if stored is None else work.join(stored.select(*REQUEST_KEYS).distinct(), REQUEST_KEYS, "left_anti")
+        missing = missing.limit(wave)
+        if missing.isEmpty():
+            return spark.createDataFrame([], schema) if stored is None else stored
+        fetch_visitor_stats(missing, transport_factory, max_requests_per_second, partitions, MAX_ATTEMPTS).write.mode(
+            "append").parquet(path)

@@ -57,6 +57,10 @@ def cost_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "cost_snapshots")
 
 
+def campaign_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "campaign_stats")
+
+
 def request_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "request_counts")
 
