@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldwatch.llm import warc
+from yieldwatch.llm.best_fit import pack_whole_documents
 from yieldwatch.llm.decontamination import contamination
 from yieldwatch.llm.embeddings import near_vectors
 from yieldwatch.llm.language import language_report
@@ -15,6 +16,7 @@ from yieldwatch.llm.secrets import find_secrets, secret_digests
 from yieldwatch.llm.sharding import shard_documents
 from yieldwatch.llm.tables import read
 from yieldwatch.llm.toxicity import toxicity_report
+from yieldwatch.llm.whitening import whitened_vectors
 
 SHARDS = 24
 
@@ -70,3 +72,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good every document's text is, learned from the labelled ones."""
     return quality_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's uncorrelated components of unit variance."""
+    return whitened_vectors(read(spark, folder, "embeddings"))
+
+
+def best_fit_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in as few sequences as best fit finds, only long documents cut."""
+    return pack_whole_documents(read(spark, folder, "documents"))

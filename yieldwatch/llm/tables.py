@@ -5,11 +5,14 @@ from __future__ import annotations
 import gc
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldwatch.session import run_dir
 
+# Different labels that a classifier can be asked to learn.
+MAX_LABELS = 1000
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a corpus folder."""
@@ -65,21 +68,34 @@ def training_sample(docs: DataFrame, labels: DataFrame | None, id_col: str, text
     run and never outgrows the driver.  Each label has an equal share of the
     characters; a text that doesn't fit into what is left of it is passed over.
     Only a label without any text that fits gives its shortest one all the same.
+    More than ``MAX_LABELS`` different labels are an error, as no model here could tell them apart.
+
+    The texts are chosen by id, length and hash alone, for all labels at once, and then
+    fetched by a second scan; no text is shuffled.
     """
-    rows = docs if labels is None else docs.select(id_col, text_col).join(
-        labels.select(id_col, label).where(F.col(label).isNotNull()), id_col)
-    rows = rows.where(~held_out(id_col, *fold) & F.col(label).isNotNull() & (F.length(text_col) > 0))
-    rows = rows.select(F.xxhash64(id_col).alias("_order"), F.col(text_col).alias("text"), F.col(label).alias("label"))
-    kinds = [r[0] for r in rows.select("label").distinct().orderBy("label").limit(1000).collect()]
-    sample = []
-    share = max_chars // max(len(kinds), 1)
-    for kind in kinds:
-        used = 0
-        # Texts beyond the whole share come last, the shortest of them first.
-        order = F.greatest(F.length("text"), F.lit(share)), "_order", "text"
-        for row in rows.where(F.col("label") == F.lit(kind)).orderBy(*order).limit(max_rows).toLocalIterator():
-            if used and used + len(row.text) > share:
-                continue
-            used += len(row.text)
-            sample.append((row.text, row.label))
-    return sample
+    named = (docs if labels is None else labels).where(F.col(label).isNotNull())
+    kinds = named.select(label).distinct().limit(MAX_LABELS + 1).count()
+    if kinds > MAX_LABELS:
+        raise ValueError(f"{label} has more than {MAX_LABELS} different values")
+    share = max_chars // max(kinds, 1)
+    usable = docs.where(~held_out(id_col, *fold) & (F.length(text_col) > 0))
+    keys = [F.xxhash64(id_col).alias("order"), F.length(text_col).alias("size"), F.xxhash64(text_col).alias("hash")]
+    if labels is None:
+        rows = usable.where(F.col(label).isNotNull()).select(*keys, F.col(label).alias("label"))
+    else:
+        rows = usable.select(F.col(id_col).alias("id"), *keys).join(
+            named.select(F.col(id_col).alias("id"), F.col(label).alias("label")), "id").drop("id")
+    # Texts beyond the whole share come last, the shortest of them first.
+    first = Window.partitionBy("label").orderBy(F.greatest("size", F.lit(share)), "order", "hash")
+    rows = rows.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= max_rows)
+    chosen, used = [], {}
+    for row in sorted(rows.collect(), key=lambda r: (r.label, r.rank)):
+        if not used.get(row.label) or used[row.label] + row.size <= share:
+            used[row.label] = used.get(row.label, 0) + row.size
+            chosen.append(((row.order, row.hash), row.label))
+    if not chosen:
+        return []
+    wanted = docs.sparkSession.createDataFrame([key for key, _ in chosen], "order long, hash long").distinct()
+    fetched = usable.select(*keys, F.col(text_col).alias("text")).join(F.broadcast(wanted), ["order", "hash"], "left_semi")
+    texts = {(r.order, r.hash): r.text for r in fetched.toLocalIterator()}
+    return [(texts[key], kind) for key, kind in chosen]
