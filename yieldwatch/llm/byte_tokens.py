@@ -1,8 +1,8 @@
 """Byte-level token ids of whole texts, each distinct piece of text encoded once per task.
 
-A byte-level tokenizer never joins a character with white space after it, so a text can be cut before
-every run of white space and each cut-off piece encoded for itself.  Such pieces, mostly a space
-and a word, repeat: only those that a task hasn't seen go to the tokenizer.
+A byte-level tokenizer never joins a character with white space after it, nor letters or digits with
+punctuation other than apostrophes.  So a text can be cut there and each piece encoded for itself.
+Such pieces, mostly a space and a word, repeat: only those that a task hasn't seen go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -27,13 +27,17 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Where one of them stands, which may also end a letter, the text isn't cut: longer pieces are right as well.
 _MAYBE_SPACE = np.zeros(256, dtype=bool)
 _MAYBE_SPACE[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
+# ASCII letters and digits; and marks, without the apostrophe (of 's, 're and so on) and the bar of special tokens.
+_WORD = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+_MARK = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in "'|" for b in range(256)])
 
 
 def pieces_of(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before white space: all pieces in a row, and the bounds of each text's pieces."""
-    space = _SPACE[data]
+    """All pieces of the texts in a row, and the bounds of each text's pieces."""
+    space, word, mark = _SPACE[data], _WORD[data], _MARK[data]
     start = np.zeros(len(data) + 1, dtype=bool)
     start[1:-1] = space[1:] & ~space[:-1] & ~_MAYBE_SPACE[data[:-1]]
+    start[1:-1] |= (word[1:] & mark[:-1]) | (mark[1:] & word[:-1])
     start[offsets] = True
     start[-1] = True
     edges = np.flatnonzero(start)
