@@ -18,13 +18,13 @@ from yieldwatch.llm.tokens import gather
 from yieldwatch.llm.words import chunks, utf8
 
 # Pieces remembered between batches; the table starts afresh beyond that.
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 1_000_000
 CHUNK_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Last bytes of white space beyond ASCII (U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000).
-# Where one of them stands, which may also end a letter, the text isn't cut: longer pieces are right as well.
+# Where one of them stands, the text isn't cut, as longer pieces are right as well; but after 0xC3 it ends a letter.
 _MAYBE_SPACE = np.zeros(256, dtype=bool)
 _MAYBE_SPACE[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
 # ASCII letters and digits; and marks, without the apostrophe (of 's, 're and so on) and the bar of special tokens.
@@ -36,7 +36,9 @@ def pieces_of(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarr
     """All pieces of the texts in a row, and the bounds of each text's pieces."""
     space, word, mark = _SPACE[data], _WORD[data], _MARK[data]
     start = np.zeros(len(data) + 1, dtype=bool)
-    start[1:-1] = space[1:] & ~space[:-1] & ~_MAYBE_SPACE[data[:-1]]
+    letter = np.ones(len(data), dtype=bool)
+    letter[1:] = ~_MAYBE_SPACE[data[1:]] | (data[:-1] == 0xC3)
+    start[1:-1] = space[1:] & ~space[:-1] & letter[:-1]
     start[1:-1] |= (word[1:] & mark[:-1]) | (mark[1:] & word[:-1])
     start[offsets] = True
     start[-1] = True
