@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -106,7 +107,8 @@ def whiten(whole: DataFrame, n: int, total: np.ndarray, components: int = COMPON
     """
     mean = F.lit([float(s) / n for s in total])
     centred = keep(whole.select("_row", F.zip_with("x", mean, lambda x, m: x - m).alias("a")), "centred")
-    matrix = _blocks(centred, len(total))
+    # Every product reads the blocks twice, once for each side.
+    matrix = _blocks(centred, len(total)).persist(StorageLevel.MEMORY_AND_DISK)
     covariance = _scatter(matrix, n) / n
     values, directions = np.linalg.eigh((covariance + covariance.T) / 2)
     values, directions = values[::-1], directions[:, ::-1]
@@ -119,7 +121,10 @@ def whiten(whole: DataFrame, n: int, total: np.ndarray, components: int = COMPON
     projected = matrix.multiply(BlockMatrix(context.parallelize([((0, 0), local)], 1), len(total), used))
     rows = callMLlibFunc("getIndexedRows", projected.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
     rows = keep(rows.select(F.col("index").alias("_row"), vector_to_array("vector").alias("whitened")), "whitened")
-    error = np.abs(_scatter(_blocks(rows, used), n) / n - np.eye(used)).max()
+    matrix._java_matrix_wrapper.call("blocks").unpersist(False)
+    result = _blocks(rows, used).persist(StorageLevel.MEMORY_AND_DISK)
+    error = np.abs(_scatter(result, n) / n - np.eye(used)).max()
+    result._java_matrix_wrapper.call("blocks").unpersist(False)
     return Whitening(rows, (values[:used] / np.trace(covariance)).tolist(), float(error))
 
 
