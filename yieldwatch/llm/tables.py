@@ -85,9 +85,11 @@ def training_sample(docs: DataFrame, labels: DataFrame | None, id_col: str, text
     else:
         rows = usable.select(F.col(id_col).alias("id"), *keys).join(
             named.select(F.col(id_col).alias("id"), F.col(label).alias("label")), "id").drop("id")
-    # Texts beyond the whole share come last, the shortest of them first.
-    first = Window.partitionBy("label").orderBy(F.greatest("size", F.lit(share)), "order", "hash")
-    rows = rows.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= max_rows)
+    # Texts beyond the whole share come last, the shortest of them first.  A label with very many
+    # texts is cut down in parts, so the last task gets a number of rows that doesn't grow with the table.
+    for part in (F.pmod("hash", F.lit(64)), F.lit(0)):
+        first = Window.partitionBy("label", part).orderBy(F.greatest("size", F.lit(share)), "order", "hash")
+        rows = rows.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= max_rows)
     chosen, used = [], {}
     for row in sorted(rows.collect(), key=lambda r: (r.label, r.rank)):
         if not used.get(row.label) or used[row.label] + row.size <= share:
