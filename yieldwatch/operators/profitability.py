@@ -210,3 +210,30 @@ def site_margin_trend(costs: DataFrame, revenue: DataFrame, start: dt.date, end:
         "site_id", "date", recent.alias("margin_recent"), earlier.alias("margin_earlier")
     ).where(F.col("date") >= F.lit(start).cast("date")).withColumn(
         "change", F.col("margin_recent") - F.col("margin_earlier"))
+
+
+def revenue_change_drivers(scorecard: DataFrame) -> DataFrame:
+    """Each site's revenue change from week to week, split into visitors, requests per visitor and revenue per request.
+
+    The effects change one factor at a time, in that order, and add up to the whole change; they are null
+    where visitors aren't known for both weeks, or the week before had no visitors or requests.  Weeks run from
+    Monday to Sunday, and only whole weeks between the scorecard's first and last day count.
+    """
+    whole = scorecard.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    week = F.date_trunc("week", "date").cast("date").alias("week_start")
+    weekly = scorecard.where("site_id != 0").groupBy("site_id", week).agg(
+        F.sum("revenue").alias("revenue"), F.sum("total_requests").alias("requests"), F.sum("visitors").alias("visitors"))
+    first, last = whole.select("first").scalar(), whole.select("last").scalar()
+    weekly = weekly.where((F.col("week_start") >= first) & (F.date_add("week_start", 6) <= last))
+    before = weekly.select("site_id", F.date_add("week_start", 7).alias("week_start"),
+                           *[F.col(c).alias(f"previous_{c}") for c in ("revenue", "requests", "visitors")])
+    pairs = weekly.join(before, ["site_id", "week_start"])
+    known = F.col("visitors").isNotNull() & (F.col("previous_visitors") != 0) & (F.col("previous_requests") != 0)
+    visitors = F.try_divide("visitors", "previous_visitors")
+    requests = F.try_divide("requests", "previous_requests")
+    earned = F.col("previous_revenue")
+    return pairs.select(
+        "site_id", "week_start", "previous_revenue", "revenue",
+        F.when(known, earned * (visitors - 1)).alias("visitors_effect"),
+        F.when(known, earned * (requests - visitors)).alias("requests_effect"),
+        F.when(known, F.col("revenue") - earned * requests).alias("yield_effect"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldwatch.functions.columns import try_ratio
@@ -123,3 +123,21 @@ def domain_visitor_gap(requests: DataFrame, responses: DataFrame, start: dt.date
     return daily.join(seen.select("domain", "date", "response_id"), ["domain", "date"]).select(
         "site_id", "date", "domain", "total_requests", "response_id"
     )
+
+
+def traffic_ratio_alert(report: DataFrame, start: dt.date, end: dt.date, factor: float = 3.0, usual_days: int = 28,
+                        min_days: int = 7) -> DataFrame:
+    """Days on which a site domain's ad requests per visitor lie ``factor`` times above or below their usual level.
+
+    ``report`` is the traffic report from ``usual_days`` before ``start`` on.  The usual level is the median of the
+    domain's values on the calendar days before, at least ``min_days`` of them.
+    """
+    series = report.where(F.col("requests_per_visitor").isNotNull())
+    before = Window.partitionBy("site_id", "domain").orderBy(F.unix_date("date")).rangeBetween(-usual_days, -1)
+    rows = series.select(
+        "site_id", "domain", "date", "requests_per_visitor",
+        F.percentile("requests_per_visitor", F.lit(0.5)).over(before).alias("usual"), F.count("*").over(before).alias("days"))
+    rows = rows.where((F.col("days") >= min_days) & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    rows = rows.withColumn("change", F.col("requests_per_visitor") / F.col("usual"))
+    direction = F.when(F.col("change") >= factor, "high").when(F.col("change") <= 1 / factor, "low")
+    return rows.withColumn("direction", direction).where("direction is not null").drop("days")

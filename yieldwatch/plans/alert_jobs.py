@@ -16,6 +16,7 @@ from yieldwatch.operators import (
     diagnostics,
     forecast,
     intraday,
+    load_check,
     profitability,
     snapshots,
 )
@@ -266,3 +267,17 @@ def alert_forecast(spark: SparkSession, tables_dir: str, start: dt.date | None =
         return forecast.alert_forecast(costs, revenue, config.DEFAULT_START, config.DEFAULT_END)
     rows = forecast.alert_forecast(costs, revenue, start or first, end or last)
     return rows.join(days, "report_date", "left_semi")
+
+
+def fact_load_check(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
+                    end: dt.date | None = None) -> DataFrame:
+    """Whether each fact table is loaded completely, and only once, day by day."""
+    costs, revenue = _facts(spark, tables_dir)
+    return load_check.fact_load_check(costs, revenue, tables.request_counts(spark, tables_dir),
+                                      tables.campaign_stats(spark, tables_dir), start, end)
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str, start: dt.date = config.DEFAULT_START,
+                           end: dt.date = config.DEFAULT_END) -> DataFrame:
+    """What moved each site's weekly revenue: visitors, ad requests per visitor, or revenue per request."""
+    return profitability.revenue_change_drivers(site_daily_scorecard(spark, tables_dir, start, end))

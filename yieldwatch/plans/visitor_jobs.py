@@ -157,6 +157,13 @@ def matched_traffic_report(spark: SparkSession, tables_dir: str, start: dt.date
                                           tables.visitor_responses(spark, tables_dir), start, end)
 
 
+def traffic_ratio_alert(spark: SparkSession, tables_dir: str, start: dt.date = START, end: dt.date = END,
+                        factor: float = 3.0) -> DataFrame:
+    """Site domains whose ad requests per visitor leave their usual level."""
+    report = traffic_report(spark, tables_dir, start - dt.timedelta(days=28), end)
+    return traffic.traffic_ratio_alert(report, start, end, factor)
+
+
 def fetch_registered_sites(spark: SparkSession, tables_dir: str, transport_factory: Callable[[], fetch.Transport],
                            start: dt.date, end: dt.date | None = None, responses_path: str | None = None,
                            max_requests_per_second: float = 10.0) -> DataFrame:
