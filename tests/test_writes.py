@@ -183,3 +183,15 @@ def test_profile_tables_writes_every_part(spark, small_dir, tmp_path):
     assert "missing_table" in unreadable
     for part in ["column_profile", "table_preview", "column_search", "column_matches_by_table"]:
         assert pq.read_table(str(tmp_path / part)).num_rows > 0
+
+
+def test_a_single_bound_loads_the_days_on_its_side_only(spark, tmp_path):
+    from tests.rows import requests
+    out = str(tmp_path)
+    days = ["2024-01-14", "2024-01-15", "2024-01-16"]
+    ingest.write_checked(ingest.request_tagged(requests(spark, [(1, "a", day, 5) for day in days])), out, "date")
+    later = ingest.request_tagged(requests(spark, [(1, "a", day, 7) for day in days[:2]]))
+    ingest.write_checked(later, out, "date", start=dt.date(2024, 1, 15))
+    from yieldwatch import schemas
+    stored = ingest.read_valid(spark, out, schemas.REQUEST_COUNTS)
+    assert {(str(r.date), r.requests) for r in stored.collect()} == {("2024-01-14", 5), ("2024-01-15", 7)}

@@ -119,14 +119,16 @@ def write_checked(tagged: DataFrame, out_dir: str, partition_column: str, start:
                   end: dt.date | None = None) -> None:
     """Write valid and quarantined rows in one job, replacing the days that are loaded.
 
-    These are the days from ``start`` to ``end``, whether or not they have rows, or
-    without a range the days present in ``tagged``.
+    These are the days from ``start`` to ``end``, whether or not they have rows; a missing
+    bound is open.  Without either they are the days present in ``tagged``.
     """
     spark = tagged.sparkSession
     day = F.col(partition_column)
     rows = tagged.withColumn("quarantined", F.col("reason").isNotNull())
-    if start and end:
-        rows = rows.where(day.between(F.lit(start), F.lit(end)))
+    if start:
+        rows = rows.where(day >= F.lit(start))
+    if end:
+        rows = rows.where(day <= F.lit(end))
     before = {side: _stored_days(spark, side_path(out_dir, side), partition_column) for side in (False, True)}
     (
         rows.hint("rebalance", F.col("quarantined"), day)
@@ -142,7 +144,8 @@ def write_checked(tagged: DataFrame, out_dir: str, partition_column: str, start:
     empty = spark.createDataFrame([], tagged.drop(partition_column).schema)
     for side, days in before.items():
         for d in sorted(days):
-            if (start <= d <= end if start and end else d in loaded) and (side, d) not in written:
+            asked = (start or d) <= d <= (end or d) if start or end else d in loaded
+            if asked and (side, d) not in written:
                 empty.write.mode("overwrite").parquet(f"{side_path(out_dir, side)}/{partition_column}={d}")
 
 
