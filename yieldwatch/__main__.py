@@ -31,12 +31,16 @@ MODULES = [alert_jobs, request_jobs, visitor_jobs, warehouse_jobs, ingest_jobs,
 
 
 def jobs() -> dict:
-    """Every job: public functions of the job modules taking ``(spark, tables_dir, ...)``."""
+    """Every job: public functions of the job modules taking ``(spark, tables_dir, ...)``.
+
+    Those that call the analytics service are left out, as they need it as an object.
+    """
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"] \
+                    and "transport_factory" not in params:
                 found[name] = fn
     return found
 
