@@ -8,6 +8,7 @@ import re
 import numpy as np
 
 from tests.llm.texts import documents, edited, words
+from yieldwatch.llm import near_duplicates as operator
 from yieldwatch.llm.components import components
 from yieldwatch.llm.near_duplicates import near_duplicates, one_of_each, signatures
 
@@ -56,6 +57,30 @@ def test_groups_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_all_pairs(rows)
 
 
+def test_groups_with_joined_ids_and_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(operator, "LISTED_IDS", 0)
+    monkeypatch.setattr(operator, "BLOCK_WORDS", 200)
+    rows = corpus(random.Random(8))
+    found = near_duplicates(documents(spark, rows + rows[:40])).collect()
+    assert len(found) == len(rows) + 40
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_all_pairs(rows)
+
+
+def test_parities_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(4)
+    ruled_out = 0
+    for _ in range(500):
+        union = rng.integers(0, 2**63, int(rng.integers(2, 900))).astype(np.uint64)
+        low, high = np.sort(rng.integers(0, len(union) + 1, 2))
+        a, b = np.unique(union[:max(high, 1)]), np.unique(union[min(low, len(union) - 1):])
+        both = len(np.intersect1d(a, b))
+        similar = 100 * both >= 75 * (len(a) + len(b) - both)
+        possible = operator._may_be_similar(operator.parities(a), operator.parities(b), len(a) + len(b), 75)
+        assert possible or not similar
+        ruled_out += not possible
+    assert ruled_out > 300
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, None)]
     found = near_duplicates(documents(spark, rows)).collect()

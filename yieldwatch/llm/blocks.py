@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def compare_in_blocks(some: DataFrame, every: DataFrame, group: str, compare: Callable[[pa.Table, pa.Table], pa.Table],
-                      schema: str, block: int = 4096) -> DataFrame:
+                      schema: str, block: int = 4096, weight: Column | None = None, most: int = 1) -> DataFrame:
     """``compare(part of some, part of every)`` for each pair of blocks of each group.
 
     Both tables have ``id`` and the column ``group``.  A block holds about
-    ``block`` rows whatever a group's size, so a large group becomes many small tasks.
+    ``block`` rows whatever a group's size, so a large group becomes many small tasks.  With
+    rows of very different length, ``weight`` gives that of each, and a block holds about ``most`` in all too.
     """
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias(name))
+        size = F.count("*") / block
+        size = size if weight is None else F.greatest(size, F.sum(weight) / most)
+        return rows.groupBy(group).agg(F.ceil(size).cast("int").alias(name))
 
     counts = blocks(some, "_some").join(blocks(every, "_every"), group)
 

@@ -14,13 +14,16 @@ any signature is made.  For long documents this test looks at a hash sample of
 their elements, with a margin that a similar pair fails with a chance below
 1e-8; all later tests are exact.
 
+Candidate pairs are first compared by parities, a few bits per element that can rule out a pair but never a
+similar one; only what they leave is compared element by element.
+
 A signature that many documents share doesn't lead to all their pairs: each of them is compared with one
 document of the bucket, and what that leaves apart is compared in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,8 @@ SAMPLE, MARGIN = 64, 0.7
 LISTED_IDS = 2_000_000
 # Sets with at most so many differences combine small parts; larger ones take their parts whole.
 COMBINED = 40
+# A block of documents compared at once holds about so many 64-bit words at most, 32 MB.
+BLOCK_WORDS = 1 << 22
 SPACES = separators(r"[\x20\x09-\x0D]")
 
 
@@ -86,36 +91,47 @@ def _sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
-    """One document of each distinct set that may have a similar partner."""
+    """One document of each distinct set that may have a similar partner, and whether its row is ``repeated``."""
     mark = F.xxhash64("n_shingles", "mark_a", "mark_b").alias("mark")
     elements = sketches.select(mark, "tested", F.posexplode("sample").alias("at", "element"))
     alone = elements.groupBy("element").agg(
         F.min("mark").alias("mark"), F.max("mark").alias("other"), F.max(F.col("at") < F.col("tested")).alias("counts"))
     alone = alone.where("mark = other and counts").groupBy("mark").agg(F.count("*").alias("alone"))
-    sets = sketches.where("n_shingles > 0").groupBy(mark, F.col("n_shingles").alias("n"), "tested").agg(F.min("doc_id").alias("id"))
+    rows = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(mark, F.col("n_shingles").alias("n"), "tested", "doc_id").agg(
+        (F.count("*") > 1).alias("repeated"))
+    sets = rows.groupBy("mark", "n", "tested").agg(F.min("doc_id").alias("id"), F.min_by("repeated", "doc_id").alias("repeated"))
     few = F.coalesce("alone", F.lit(0))
     return keep(sets.join(alone, "mark", "left").where(
         F.when(F.col("tested") == F.col("n"), (F.col("n") - few) * 100 >= F.col("n") * percent)
-        .otherwise(few <= F.col("tested") * MARGIN)).select("id"), "wanted")
+        .otherwise(few <= F.col("tested") * MARGIN)).select("id", "repeated"), "wanted")
+
 
+def _full_sets(docs: DataFrame, wanted: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The wanted documents' ``(id, n, elements, parities, signatures)``, and ``(id, n, alone)`` of those that can still have a partner.
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, n: int, percent: int) -> DataFrame:
-    """``(id, n, alone, elements)`` of the wanted documents that can still have a partner; ``alone`` elements are nobody else's."""
+    ``alone`` counts the elements that no other document has.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in shingle_sets(batch.column(1), n):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), _lists(sets)], ["id", "elements"])
+                own = batch.slice(first, len(sets))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column(0), own.column(2), pa.array([len(s) for s in sets], pa.int64()), _lists(sets),
+                     _lists([parities(s) for s in sets]), _lists([signatures(s, percent) for s in sets])],
+                    ["id", "repeated", "n", "elements", "parities", "signatures"])
 
     # A list of ids that fits into memory spares the texts a shuffle; a longer one is joined as usual.
     ids = F.broadcast(wanted) if wanted.count() <= LISTED_IDS else wanted
-    texts = docs.join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+    texts = docs.join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text", "repeated")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = keep(texts.mapInArrow(read, f"id {kind}, elements array<long>").dropDuplicates(["id"]), "sets")
+    rows = keep(texts.mapInArrow(read, f"id {kind}, repeated boolean, n long, elements array<long>, "
+                                       "parities array<long>, signatures array<long>"), "sets")
+    # Only documents that repeat as whole rows need a shuffle to become one.
+    sets = rows.where("not repeated").union(rows.where("repeated").dropDuplicates(["id"])).drop("repeated")
     single = sets.select("id", F.explode("elements").alias("e")).groupBy("e").agg(F.min("id").alias("id"), F.max("id").alias("other"))
     alone = single.where("id = other").groupBy("id").agg(F.count("*").alias("alone"))
-    size = F.size("elements").cast("long")
-    joined = sets.join(alone, "id", "left").select("id", size.alias("n"), F.coalesce("alone", F.lit(0)).cast("long").alias("alone"), "elements")
-    return keep(joined.where((F.col("n") - F.col("alone")) * 100 >= F.col("n") * percent), "able-sets")
+    able = sets.select("id", "n").join(alone, "id", "left").select("id", "n", F.coalesce("alone", F.lit(0)).cast("long").alias("alone"))
+    return sets, keep(able.where((F.col("n") - F.col("alone")) * 100 >= F.col("n") * percent), "able")
 
 
 def size_bands(percent: int, most: int) -> np.ndarray:
@@ -153,19 +169,28 @@ def signatures(elements: np.ndarray, percent: int = PERCENT, bands: np.ndarray |
     return np.concatenate(out)
 
 
-def _buckets(sets: DataFrame, percent: int) -> DataFrame:
+def parities(elements: np.ndarray) -> np.ndarray:
+    """For each hash value, whether an odd number of elements has it: at least two bits an element, as 64-bit words.
+
+    Each element that only one of two sets has flips one bit, so the bits in which two sets differ are never
+    more than the elements in which they do.
+    """
+    size = max(64, 1 << int(2 * len(elements) - 1).bit_length()) if len(elements) else 64
+    odd = np.bincount((elements & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _folded(parities: np.ndarray, words: int) -> np.ndarray:
+    """Rows of parities as those of fewer hash values, ``words`` words long."""
+    return np.bitwise_xor.reduce(parities.reshape(len(parities), -1, words), axis=1)
+
+
+def _buckets(sets: DataFrame, able: DataFrame, percent: int) -> DataFrame:
     """``(a, b, crowded)``: each document with one other of every signature they share, where it can have a partner there.
 
     ``crowded`` pairs met in a bucket that holds more documents, which may be each other's partners.
     """
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(3)
-            found = [signatures(lists[i].values.to_numpy().view(np.uint64), percent) for i in range(len(batch))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], _lists(found)], ["id", "n", "alone", "signatures"])
-
-    kind = sets.schema["id"].dataType.simpleString()
-    signed = keep(sets.mapInArrow(sign, f"id {kind}, n long, alone long, signatures array<long>"), "signatures")
+    signed = keep(sets.select("id", "signatures").join(able, "id"), "signatures")
     rows = signed.select("id", "n", "alone", F.explode("signatures").alias("signature"))
     # The document with the smallest share of elements of its own is the likeliest partner of all others.
     # One number orders them; should two documents ever share it, both are taken.
@@ -174,47 +199,91 @@ def _buckets(sets: DataFrame, percent: int) -> DataFrame:
     shared = F.col("n") - F.col("alone")
     possible = shared * 100 >= (F.col("alone") + F.greatest("least", shared)) * percent
     met = rows.join(hubs.where("size > 1"), "signature").where(possible & (order != F.col("hub")))
-    named = signed.select(order.alias("hub"), F.col("id").alias("a"))
+    named = able.select(order.alias("hub"), F.col("id").alias("a"))
     pairs = met.groupBy("hub", F.col("id").alias("b")).agg(F.max(F.col("size") > 2).alias("crowded")).join(named, "hub")
     return keep(pairs.select("a", "b", "crowded"), "candidates")
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+def _may_be_similar(a: np.ndarray, b: np.ndarray, sizes: int, percent: int) -> bool:
+    """False only for sets, given by their parities, that are too different; ``sizes`` is the sum of theirs."""
+    words = min(len(a), len(b))
+    differ = np.bitwise_count(_folded(a[None], words) ^ _folded(b[None], words)).sum(dtype=np.int64)
+    return differ * (100 + percent) <= sizes * (100 - percent)
+
+
+def _similar(a: np.ndarray, b: np.ndarray, sizes: int, percent: int) -> bool:
     if min(len(a), len(b)) * 100 < max(len(a), len(b)) * percent:
         return False
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return both * 100 >= (len(a) + len(b) - both) * percent
+    return both * 100 >= (sizes - both) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs that are similar."""
+def _passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray, int, int], bool],
+             percent: int, name: str) -> DataFrame:
+    """The pairs whose lists in ``column`` pass the test."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            good = [_similar(left[i].values.to_numpy(), right[i].values.to_numpy(), percent) for i in range(len(batch))]
+            left, right, sizes = batch.column(2), batch.column(3), batch.column(4).to_pylist()
+            good = [test(left[i].values.to_numpy().view(np.uint64), right[i].values.to_numpy().view(np.uint64), sizes[i], percent)
+                    for i in range(len(batch))]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    first = sets.select(F.col("id").alias("a"), F.col("elements").alias("left"))
-    second = sets.select(F.col("id").alias("b"), F.col("elements").alias("right"))
+    first = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("left"))
+    second = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("right"))
     kind = sets.schema["id"].dataType.simpleString()
-    both = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "left", "right")
-    return keep(both.mapInArrow(check, f"a {kind}, b {kind}"), "links")
+    both = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "left", "right", F.expr("n_a + n_b"))
+    return keep(both.mapInArrow(check, f"a {kind}, b {kind}"), name)
 
 
-def _remaining(candidates: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _by_width(lists: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``(places, matrix)`` of the lists of each length."""
+    lists = lists.combine_chunks()
+    widths = lists.value_lengths().to_numpy()
+    places = [np.flatnonzero(widths == w) for w in np.unique(widths)]
+    return [(at, lists.take(pa.array(at)).flatten().to_numpy().view(np.uint64).reshape(len(at), -1)) for at in places]
+
+
+def _remaining(candidates: DataFrame, links: DataFrame, sets: DataFrame, able: DataFrame, percent: int) -> DataFrame:
     """Links between components that meet in buckets and aren't joined yet.
 
     Buckets of two are settled.  Documents that met in larger ones form clusters, and
     those outside the largest component of their cluster are
     compared with the whole cluster, unless both are already in one component.
+    Their parities are compared first, so only documents that may have such a link send their elements.
     """
     joined = components(links).withColumnRenamed("component", "group")
     members = components(candidates.where("crowded").select("a", "b")).withColumnRenamed("component", "cluster").join(joined, "id", "left")
     members = keep(members.select("id", "cluster", F.coalesce("group", "id").alias("group")), "clusters")
     sizes = members.groupBy("cluster", "group").agg(F.count("*").alias("size")).groupBy("cluster").agg(
         F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    apart = members.join(sizes, "cluster").join(sets.select("id", "alone", "elements"), "id")
-    apart = apart.select("id", "cluster", "group", "largest", "alone", "elements")
+    apart = members.join(sizes, "cluster").join(able, "id").select("id", "cluster", "group", "largest", "n", "alone")
+
+    def promising(some: pa.Table, every: pa.Table) -> pa.Table:
+        """The ids on either side that may have a link to the other."""
+        asks, asked = np.zeros(len(some), bool), np.zeros(len(every), bool)
+        n, alone, group = (every[c].to_numpy() for c in ("n", "alone", "group"))
+        own_n, own_alone, own_group = (some[c].to_numpy() for c in ("n", "alone", "group"))
+        for own_places, own in _by_width(some["parities"]):
+            for places, others in _by_width(every["parities"]):
+                words = min(own.shape[1], others.shape[1])
+                theirs = _folded(others, words)
+                for i, bits in zip(own_places, _folded(own, words)):
+                    shared = np.minimum(own_n[i] - own_alone[i], n[places] - alone[places])
+                    fits = (group[places] != own_group[i]) & (shared * 100 >= (own_n[i] + n[places] - shared) * percent)
+                    at = np.flatnonzero(fits)
+                    differ = np.bitwise_count(theirs[at] ^ bits).sum(1, dtype=np.int64)
+                    at = at[differ * (100 + percent) <= (own_n[i] + n[places[at]]) * (100 - percent)]
+                    asks[i] |= len(at) > 0
+                    asked[places[at]] = True
+        ids = pa.concat_arrays([some["id"].filter(pa.array(asks)).combine_chunks(), every["id"].filter(pa.array(asked)).combine_chunks()])
+        return pa.table({"id": ids, "asks": pa.array(np.arange(len(ids)) < asks.sum())})
+
+    kind = sets.schema["id"].dataType.simpleString()
+    marked = apart.join(sets.select("id", "parities"), "id")
+    found = compare_in_blocks(marked.where("group != largest"), marked, "cluster", promising, f"id {kind}, asks boolean",
+                              weight=F.size("parities"), most=BLOCK_WORDS)
+    roles = keep(found.groupBy("id").agg(F.max("asks").alias("asks"), F.max(~F.col("asks")).alias("asked")), "promising")
+    apart = roles.join(apart, "id").join(sets.select("id", "elements"), "id")
 
     def compare(some: pa.Table, every: pa.Table) -> pa.Table:
         out = []
@@ -241,8 +310,8 @@ def _remaining(candidates: DataFrame, links: DataFrame, sets: DataFrame, percent
         kind = every.schema.field("id").type
         return pa.table({"a": pa.array([a for a, _ in out], kind), "b": pa.array([b for _, b in out], kind)})
 
-    kind = sets.schema["id"].dataType.simpleString()
-    return keep(compare_in_blocks(apart.where("group != largest"), apart, "cluster", compare, f"a {kind}, b {kind}"), "late-links")
+    return keep(compare_in_blocks(apart.where("asks"), apart.where("asked"), "cluster", compare, f"a {kind}, b {kind}",
+                                  weight=F.col("n"), most=BLOCK_WORDS), "late-links")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",
@@ -260,13 +329,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     sketches = _sketches(rows, words, percent)
     wanted = _with_partners(sketches, percent)
     release(docs.sparkSession)
-    sets = _full_sets(rows, wanted, words, percent)
+    sets, able = _full_sets(rows, wanted, words, percent)
     release(docs.sparkSession)
-    candidates = _buckets(sets, percent)
+    candidates = _buckets(sets, able, percent)
     release(docs.sparkSession)
-    links = _verified(candidates, sets, percent)
+    likely = _passing(candidates, sets, "parities", _may_be_similar, percent, "likely")
+    links = _passing(likely, sets, "elements", _similar, percent, "links")
     release(docs.sparkSession)
-    late = _remaining(candidates, links, sets, percent)
+    late = _remaining(candidates, links, sets, able, percent)
     joined = components(links.union(late))
     mark = ["n_shingles", "mark_a", "mark_b"]
     equal = sketches.where("n_shingles > 0").groupBy(*mark).agg(F.min("doc_id").alias("id"))
