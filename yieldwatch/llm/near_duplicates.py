@@ -243,20 +243,20 @@ def _by_width(lists: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(at, lists.take(pa.array(at)).flatten().to_numpy().view(np.uint64).reshape(len(at), -1)) for at in places]
 
 
-def _remaining(candidates: DataFrame, links: DataFrame, sets: DataFrame, able: DataFrame, percent: int) -> DataFrame:
-    """Links between components that meet in buckets and aren't joined yet.
+def _remaining(candidates: DataFrame, joined: DataFrame, sets: DataFrame, able: DataFrame, percent: int) -> DataFrame:
+    """Links between the components in ``joined`` that meet in buckets.
 
     Buckets of two are settled.  Documents that met in larger ones form clusters, and
     those outside the largest component of their cluster are
     compared with the whole cluster, unless both are already in one component.
     Their parities are compared first, so only documents that may have such a link send their elements.
     """
-    joined = components(links).withColumnRenamed("component", "group")
+    joined = joined.withColumnRenamed("component", "group")
     members = components(candidates.where("crowded").select("a", "b")).withColumnRenamed("component", "cluster").join(joined, "id", "left")
     members = keep(members.select("id", "cluster", F.coalesce("group", "id").alias("group")), "clusters")
     sizes = members.groupBy("cluster", "group").agg(F.count("*").alias("size")).groupBy("cluster").agg(
         F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    apart = members.join(sizes, "cluster").join(able, "id").select("id", "cluster", "group", "largest", "n", "alone")
+    apart = keep(members.join(sizes, "cluster").join(able, "id").select("id", "cluster", "group", "largest", "n", "alone"), "apart")
 
     def promising(some: pa.Table, every: pa.Table) -> pa.Table:
         """The ids on either side that may have a link to the other."""
@@ -282,8 +282,8 @@ def _remaining(candidates: DataFrame, links: DataFrame, sets: DataFrame, able: D
     marked = apart.join(sets.select("id", "parities"), "id")
     found = compare_in_blocks(marked.where("group != largest"), marked, "cluster", promising, f"id {kind}, asks boolean",
                               weight=F.size("parities"), most=BLOCK_WORDS)
-    roles = keep(found.groupBy("id").agg(F.max("asks").alias("asks"), F.max(~F.col("asks")).alias("asked")), "promising")
-    apart = roles.join(apart, "id").join(sets.select("id", "elements"), "id")
+    roles = found.groupBy("id").agg(F.max("asks").alias("asks"), F.max(~F.col("asks")).alias("asked"))
+    apart = keep(roles.join(apart, "id"), "promising").join(sets.select("id", "elements"), "id")
 
     def compare(some: pa.Table, every: pa.Table) -> pa.Table:
         out = []
@@ -336,8 +336,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     likely = _passing(candidates, sets, "parities", _may_be_similar, percent, "likely")
     links = _passing(likely, sets, "elements", _similar, percent, "links")
     release(docs.sparkSession)
-    late = _remaining(candidates, links, sets, able, percent)
-    joined = components(links.union(late))
+    joined = components(links)
+    late = _remaining(candidates, joined, sets, able, percent)
+    release(docs.sparkSession)
+    # The components found so far are stars already, so few rounds are left.
+    joined = components(joined.union(late))
     mark = ["n_shingles", "mark_a", "mark_b"]
     equal = sketches.where("n_shingles > 0").groupBy(*mark).agg(F.min("doc_id").alias("id"))
     groups = equal.join(joined, "id", "left").select(*mark, F.coalesce("component", "id").alias("component"))
