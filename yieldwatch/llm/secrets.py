@@ -23,15 +23,15 @@ SHAPES = {
 }
 # A token of 20 or more characters with lower case, upper case and a digit.
 CANDIDATE = r"([A-Za-z0-9_+-]{20,})"
-MIXED = [r"[a-z]", r"[A-Z]", r"[0-9]"]
+MIXED = (r"[a-z]", r"[A-Z]", r"[0-9]")
 # A value held by at least this many owners is an example that people copy.
 EXAMPLE_OWNERS = 3
 
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:bigint>"
 
 
-def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Leftmost matches that don't overlap, as spans in code points."""
+def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int, holding: tuple = ()) -> Column:
+    """Leftmost matches that don't overlap, as spans in code points; their values match every pattern in ``holding``."""
     pieces, whole = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     rows = F.arrays_zip(pieces.alias("piece"), whole.alias("whole"), values.alias("value"))
@@ -42,6 +42,8 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
                         F.xxhash64(row["value"]).alias("value"))
         good = F.length(row["value"]) >= least
+        for part in holding:
+            good = good & F.rlike(row["value"], F.lit(part))
         return F.struct(F.coalesce(end, state["at"]).alias("at"),
                         F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
@@ -69,16 +71,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.concat(*[_spans(text, k, i, *shape) for i, (k, shape) in enumerate(SHAPES.items())])
-    loose = _spans(text, "owned", len(SHAPES), CANDIDATE, 1, 20)
+    loose = _spans(text, "owned", len(SHAPES), CANDIDATE, 1, 20, MIXED)
     found = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_col or id_col).cast("string"), F.lit("")).alias("repository"),
-        text.alias("text"), base.alias("base"), loose.alias("loose"),
+        base.alias("base"), loose.alias("loose"),
     )
-    mixed = lambda s: F.forall(F.array(*[F.rlike(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]), F.lit(m))
-                                         for m in MIXED]), lambda x: x)
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    found = found.withColumn("loose", F.filter("loose", lambda s: mixed(s) & apart(s))).drop("text")
+    found = found.withColumn("loose", F.filter("loose", apart))
     found = keep(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
 
     spans = found.where("size(base) + size(loose) > 0").select(
