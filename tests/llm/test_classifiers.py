@@ -7,7 +7,7 @@ import zlib
 
 from corpus_pipeline import known_languages
 from tests.llm.texts import documents
-from yieldwatch.llm.language import detect_language, language_report, train
+from yieldwatch.llm.language import detect_language, fit_language_model, language_report, train
 from yieldwatch.llm.quality import quality_report
 from yieldwatch.llm.tables import training_sample
 from yieldwatch.llm.toxicity import toxicity_report
@@ -86,6 +86,23 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_report(documents(spark, [(1, "text")])).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(prose(rng, ["ka", "ru", "mo"], 12)), "s", "aa") for i in range(3000)]
+    rows += [(3000 + i, " ".join(prose(rng, ["stra", "chen"], 12)), "s", "bb") for i in range(40)]
+    # Made-up words, one in each text.
+    rows = [(i, f"{text} q{chr(0x561 + i % 38)}{chr(0x561 + i // 38 % 38)}{chr(0x561 + i // 1444)}", s, lang) for i, text, s, lang in rows]
+    learned = [(text, lang) for i, text, _, lang in rows if not is_held_out(i, (4, 2))]
+    found, expected = fit_language_model(documents(spark, rows)), train(learned)
+    assert found.languages == expected.languages
+    for ours, theirs in zip(found.grams + found.logs + found.backoff, expected.grams + expected.logs + expected.backoff):
+        assert ours.shape == theirs.shape and (ours == theirs).all()
+    assert abs(found.mean - expected.mean).max() < 0.1
+    # A smaller model keeps the most frequent n-grams of each language.
+    small = fit_language_model(documents(spark, rows), max_grams=200)
+    assert small.languages == ["aa", "bb"] and 50 < len(small.grams[3]) <= 200
+
+
 def test_a_language_with_few_labelled_texts_keeps_its_others(spark):
     rng = random.Random(6)
     sounds = {"aa": ["ka", "ru", "mo", "shi", "te"], "bb": ["stra", "chen", "ung", "ver", "keit"],

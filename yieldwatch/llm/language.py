@@ -9,17 +9,18 @@ every language predicts it far worse than texts of its own that it wasn't traine
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldwatch.llm.tables import held_out, training_sample
-from yieldwatch.llm.words import WordValues, code_points, letter_hashes, letter_runs, sums
+from yieldwatch.llm.tables import MAX_LABELS, held_out, keep
+from yieldwatch.llm.words import WordValues, chunks, code_points, letter_hashes, letter_runs, sums, utf8
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -30,6 +31,8 @@ ENOUGH = 20
 # Characters of evidence that count towards the score.
 EVIDENCE = 40
 UNKNOWN = "und"
+# What is summed over judged texts.
+SUMS = ["texts", "chars", "cost", "squares"]
 
 
 class LanguageModel(NamedTuple):
@@ -43,24 +46,74 @@ class LanguageModel(NamedTuple):
 
 
 def train(sample: list, order: int = ORDER) -> LanguageModel:
-    """Fit the models on ``(text, language)`` rows, and their limits on texts left out of a fit."""
-    return _calibrate(_fit(sample, order), sample, order)
-
-
-def _fit(sample: list, order: int) -> LanguageModel:
-    """The models without limits."""
-    languages = sorted({row[1] for row in sample})
+    """Fit the models on local ``(text, language)`` rows, and their limits on texts left out of a fit."""
+    texts = {language: [t for t, l in sample if l == language] for language in sorted({row[1] for row in sample})}
+    halves = [pa.table({"text": pa.array([t for own in texts.values() for t in own[half::2]], pa.large_string()),
+                        "lang": pa.array([l for l, own in texts.items() for _ in own[half::2]], pa.string())}) for half in (0, 1)]
+    counted = [gram_counts(rows, order) for rows in halves]
+    first, second = (part.group_by(["lang", "gram"]).aggregate([("count", "sum")]) for part in counted)
+    both = first.join(second, ["lang", "gram"], join_type="full outer", right_suffix="_other")
+    grams = pa.table([both["lang"], both["gram"], *(both[c].fill_null(0) for c in ("count_sum", "count_sum_other"))],
+                     ["lang", "gram", "first", "second"])
+    return _train(grams, lambda models: pa.concat_tables([judged_texts(h, m.languages, costs_of(m)) for h, m in zip(halves, models)]), order)
+
+
+def _groups(rows: pa.Table) -> Iterator[tuple[str, pa.Array]]:
+    """``(language, texts)`` of ``rows``, in pieces of bounded size."""
+    for language in sorted(rows["lang"].unique().to_pylist()):
+        texts = rows["text"].filter(pc.equal(rows["lang"], language)).combine_chunks().cast(pa.large_string())
+        for first, last in chunks(utf8(texts)[1]):
+            yield language, texts.slice(first, last - first)
+
+
+def gram_counts(rows: pa.Table, order: int = ORDER) -> pa.Table:
+    """``(lang, gram, count)``: how often each letter follows the letters before it, in the words of ``(text, lang)`` rows.
+
+    A gram is a letter, or the space that closes a word, after the ``order - 1`` characters before it; near
+    the beginning of a word it starts with the space there.  All shorter n-grams are parts of these.  A language
+    always has the gram of a single space, with count 0.  A gram can have several rows.
+    """
+    found = [pa.table({"lang": pa.array([], pa.string()), "gram": pa.array([], pa.string()), "count": pa.array([], pa.int64())})]
+    for language, texts in _groups(rows):
+        values = pc.value_counts(pc.ascii_split_whitespace(texts).flatten())
+        lists = letter_runs(values.field("values"))
+        runs, weight = lists.flatten(), values.field("counts").to_numpy()[pc.list_parent_indices(lists).to_numpy()]
+        full = pc.not_equal(runs, "")
+        runs, weight = runs.filter(full), weight[full.to_numpy(zero_copy_only=False)]
+        grams, counts = np.array([" "]), np.zeros(1, np.int64)
+        if len(runs):
+            points, since = code_points(runs)
+            ends = np.flatnonzero(since > 0)
+            length = np.minimum(since[ends] + 1, order)
+            hashes = np.zeros(len(ends), np.uint64)
+            for n in range(2, order + 1):
+                hashes = np.where(length == n, letter_hashes(points, n)[ends], hashes)
+            _, first, gram = np.unique(hashes, return_index=True, return_inverse=True)
+            # The space that closes a word belongs to it.
+            word = np.cumsum(points == 32)[ends] - 1 - (points[ends] == 32)
+            at = np.arange(order)
+            place = (ends - length + 1)[first, None] + at
+            letters = np.where(at < length[first, None], points[np.minimum(place, len(points) - 1)], 0).astype(np.uint32)
+            grams = np.append(grams, letters.view(f"<U{order}")[:, 0])
+            counts = np.append(counts, np.bincount(gram, weight[word]).astype(np.int64))
+        found.append(pa.table({"lang": pa.array([language] * len(grams), pa.string()), "gram": pa.array(grams, pa.string()), "count": counts}))
+    return pa.concat_tables(found)
+
+
+def _fit(languages: list[str], grams: list[pa.Array], weights: list[np.ndarray], order: int) -> LanguageModel:
+    """The models without limits, from the grams of each language and their counts."""
     counted = []
-    for language in languages:
-        words = letter_runs(pa.array([t for t, l in sample if l == language], pa.large_string())).flatten()
-        values = pc.value_counts(words.filter(pc.not_equal(words, "")))
-        points, since = code_points(values.field("values"))
-        weight = values.field("counts").to_numpy()
-        word = np.cumsum(points == 32) - 1
-        # The space that closes a word belongs to it.
-        word = np.where(points == 32, word - 1, word)
-        counted.append((points, since, np.where(since > 0, weight[np.clip(word, 0, len(weight) - 1)] if len(weight) else 0, 0)))
-    grams = [np.unique(np.concatenate([letter_hashes(p, n)[s >= n - 1][n == 1:] for p, s, _ in counted])) for n in range(1, order + 1)]
+    for own, weight in zip(grams, weights):
+        own, weight = own.filter(pa.array(weight > 0)), weight[weight > 0]
+        points = np.frombuffer("".join(own.to_pylist()).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        length = pc.utf8_length(own).to_numpy().astype(np.int64)
+        ends = np.cumsum(length)
+        # Only a gram's last letter counts; those before it are its context.
+        since = np.arange(len(points)) - np.repeat(ends - length, length)
+        last = np.zeros(len(points), np.int64)
+        last[ends - 1] = weight
+        counted.append((points, since, last))
+    grams = [np.unique(np.concatenate([np.zeros(0, np.uint64), *(letter_hashes(p, n)[s >= n - 1] for p, s, _ in counted)])) for n in range(1, order + 1)]
     # Contexts need a row of their own: the opening space is one.
     grams[0] = np.unique(np.append(grams[0], letter_hashes(np.array([32], np.uint64), 1)))
     logs = [np.zeros((len(g), len(languages)), np.float64) for g in grams]
@@ -106,62 +159,69 @@ def _fit(sample: list, order: int) -> LanguageModel:
     return model
 
 
-def _unseen(fitted: list, judged: list, order: int) -> dict[str, np.ndarray]:
-    """By language: ``(cross-entropy, characters)`` of its judged texts with letters, in a model of the fitted ones."""
-    model = _fit(fitted, order)
-    costs, found = costs_of(model), {}
-    for column, language in enumerate(model.languages):
-        texts = pa.array([t for t, l in judged if l == language], pa.large_string())
-        pieces = [np.column_stack([e[:, column], n]) for _, e, n in entropies(texts, costs)]
-        values = np.concatenate([np.zeros((0, 2)), *pieces])
-        found[language] = values[values[:, 1] > 0]
-    return found
+def judged_texts(rows: pa.Table, languages: list[str], costs: WordValues) -> pa.Table:
+    """Sums over the texts with letters of ``(text, lang)`` rows, each in the model of its own language.
 
-
-def _beginning(texts: list[str], chars: int) -> tuple[list[str], list[str]]:
-    """The first ``chars`` characters of ``texts``, and the texts after them."""
-    taken = []
-    for i, text in enumerate(texts):
-        if chars <= 0:
-            return taken, texts[i:]
-        taken.append(text[:chars])
-        chars -= len(text)
-    return taken, []
+    ``(lang, texts, chars, cost, squares)``: their number and characters, and the sums of cross-entropy and of its
+    square over characters.  A language can have several rows.
+    """
+    found = {}
+    for language, texts in _groups(rows):
+        if language in languages:
+            for _, entropy, size in entropies(texts, costs):
+                own = entropy[:, languages.index(language)]
+                found[language] = found.get(language, 0) + np.array([(size > 0).sum(), size.sum(), own @ size, own ** 2 @ size])
+    columns = np.array([*found.values()]).reshape(-1, len(SUMS)).T
+    return pa.table([pa.array(found, pa.string()), *columns], ["lang", *SUMS])
 
 
-def _calibrate(model: LanguageModel, sample: list, order: int) -> LanguageModel:
-    """Set each language's limits by texts that a fit hasn't seen.
+def _train(grams: pa.Table, judge: Callable[[list[LanguageModel]], pa.Table], order: int = ORDER) -> LanguageModel:
+    """Fit the models on ``(lang, gram, first, second)``, the counts in either half of the texts, and set their limits.
 
-    Each half of a language's texts is judged by a model of the other half.  A
+    Each half of a language's texts is judged by a model of the other half: ``judge`` takes the model
+    for the first half and that for the second, and returns the rows of ``judged_texts``.  A
     language with too few texts predicts new ones badly, so its limits are those of the
-    other languages, pooled, when they learn from as few characters.  Where no
+    other languages, pooled, when their counts are thinned out to as few characters.  Where no
     language has enough texts, there is no limit.
     """
-    texts = {language: [t for t, l in sample if l == language] for language in model.languages}
-    halves = [[(t, l) for l, own in texts.items() if len(own) >= ENOUGH for t in own[half::2]] for half in (0, 1)]
-    found = [_unseen(halves[half], halves[1 - half], order) for half in (0, 1)] if halves[0] else [{}, {}]
-    unseen = {l: np.concatenate([found[0][l], found[1][l]]) for l in found[0]}
-    unseen = {l: values for l, values in unseen.items() if len(values) >= ENOUGH}
-    pooled = {}
-    limits = []
-    for language, own in texts.items():
-        values = unseen.get(language)
-        if values is None:
+    grams = grams.sort_by([("lang", "ascending"), ("gram", "ascending")]).combine_chunks()
+    languages = grams["lang"].unique().to_pylist()
+    parts = [grams.filter(pc.equal(grams["lang"], language)).combine_chunks() for language in languages]
+    letters = [part["gram"].combine_chunks() for part in parts]
+    halves = [[part[half].to_numpy() for part in parts] for half in ("first", "second")]
+    totals = [int(a.sum() + b.sum()) for a, b in zip(*halves)]
+
+    def unseen(of: list[int], chars: int | None = None) -> dict[str, np.ndarray]:
+        rng, models = np.random.default_rng(0), []
+        for counts in (halves[1], halves[0]):
+            known = {l: counts[l] for l in of if counts[l].any()}
+            if chars is not None:
+                known = {l: rng.binomial(c, min(chars / c.sum(), 1)) for l, c in known.items()}
+            models.append(_fit([languages[l] for l in known], [letters[l] for l in known], [*known.values()], order))
+        found = {}
+        for row in judge(models).to_pylist():
+            found[row["lang"]] = found.get(row["lang"], 0) + np.array([row[name] for name in SUMS])
+        return found
+
+    found = unseen([*range(len(languages))])
+    enough = [l for l, language in enumerate(languages) if language in found and found[language][0] >= ENOUGH]
+    pooled, limits = {}, []
+    for l, language in enumerate(languages):
+        values = found.get(language)
+        if l not in enough:
             # Rounded down to a power of two, so that languages of like size share one fit.
-            chars = 1 << max(sum(map(len, own)).bit_length() - 1, 0)
+            chars = 1 << max(totals[l].bit_length() - 1, 0)
             if chars not in pooled:
-                parts = {l: _beginning(texts[l], chars) for l in unseen}
-                few = _unseen([(t, l) for l, (some, _) in parts.items() for t in some],
-                              [(t, l) for l, (_, rest) in parts.items() for t in rest[:ENOUGH]], order) if parts else {}
-                pooled[chars] = np.concatenate([np.zeros((0, 2)), *few.values()])
+                pooled[chars] = sum(unseen(enough, chars).values()) if enough else None
             values = pooled[chars]
-        if not len(values):
+        if values is None:
             limits.append((np.inf, 0.0, 0.0))
             continue
-        entropy, size = values.T
-        mean = np.average(entropy, weights=size)
-        limits.append((mean, np.sqrt(np.average((entropy - mean) ** 2, weights=size)), np.sqrt(np.mean((entropy - mean) ** 2 * size))))
+        texts, size, cost, squares = values
+        variance = max(squares / size - (cost / size) ** 2, 0)
+        limits.append((cost / size, np.sqrt(variance), np.sqrt(variance * size / texts)))
     mean, spread, noise = np.array(limits).reshape(-1, 3).T
+    model = _fit(languages, letters, [a + b for a, b in zip(*halves)], order)
     return model._replace(mean=mean, spread=spread, noise=noise)
 
 
@@ -173,6 +233,8 @@ def word_costs(words: pa.Array, model: LanguageModel, block: int = 1 << 15) -> t
         value = np.full((len(points), len(model.languages)), np.log(1e-9), np.float32)
         context = np.full(len(points), -1)
         for n, (grams, logs) in enumerate(zip(model.grams, model.logs), 1):
+            if not len(grams):
+                break
             place = np.flatnonzero(since >= n - 1)
             h = letter_hashes(points, n)[place]
             at = np.minimum(np.searchsorted(grams, h), len(grams) - 1)
@@ -236,19 +298,69 @@ def detect_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
                     [batch.column(0).slice(first, len(best)), pa.array(names[np.where(none, -1, best)], pa.string()),
                      pa.array(np.where(none, 0.0, score)), pa.array(none | (entropy > limit).all(1))],
                     ["doc_id", "lang_pred", "score", "rejected"])
+        costs.clear()
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(judge, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
 
 
-def fit_language_model(docs: DataFrame, fold: tuple[int, int] = (4, 2), max_rows: int = 1000,
-                       max_chars: int = 8_000_000) -> LanguageModel:
-    """Train on a bounded sample of documents with a ``lang``, outside the held-out share."""
-    sample = training_sample(docs, None, "doc_id", "text", "lang", fold, max_rows, max_chars)
-    if not sample:
+def fit_language_model(docs: DataFrame, fold: tuple[int, int] = (4, 2), max_grams: int = 1 << 20) -> LanguageModel:
+    """Train on every document with a ``lang`` outside the held-out share.
+
+    The letters of all texts are counted, and all texts take part in the limits.  Only the model has a
+    bounded size: of more than ``max_grams`` different n-grams, each language keeps its most frequent ones.
+    """
+    kinds = docs.where("lang is not null").select("lang").distinct().limit(MAX_LABELS + 1).count()
+    if kinds > MAX_LABELS:
+        raise ValueError(f"lang has more than {MAX_LABELS} different values")
+    # Equal texts lie in the same half, so none is judged by a model that has seen it.
+    rows = docs.where(~held_out("doc_id", *fold) & F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"),
+        (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("first"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            for first in (True, False):
+                found = gram_counts(rows.filter(pc.equal(rows["first"], first)))
+                yield from found.append_column("first", pa.array([first] * len(found), pa.bool_())).to_batches()
+
+    def times(half: Column) -> Column:
+        return F.sum(F.when(half, F.col("count")).otherwise(0))
+
+    grams = rows.mapInArrow(count, "lang string, gram string, count long, first boolean").groupBy("lang", "gram").agg(
+        times(F.col("first")).alias("first"), times(~F.col("first")).alias("second"))
+    # Grams of like frequency share a level, divided further by a hash.
+    level = F.floor(F.log2(F.greatest(F.col("first") + F.col("second"), F.lit(1))) * 8) * 1000 + F.pmod(F.xxhash64("gram"), F.lit(1000))
+    grams = keep(grams.withColumn("level", level), "language-grams")
+    above = Window.partitionBy("lang").orderBy(F.desc("level"))
+    levels = grams.groupBy("lang", "level").count().withColumn("reached", F.sum("count").over(above))
+    levels = levels.where(F.col("reached") <= max_grams // max(kinds, 1)).select("lang", "level")
+    frequent = grams.join(levels, ["lang", "level"], "left_semi").drop("level").toArrow()
+    if not len(frequent):
         raise ValueError("no labelled text to learn languages from")
-    return train(sample)
+
+    halves = [rows.where("first").drop("first"), rows.where("not first").drop("first")]
+
+    def judge(models: list[LanguageModel]) -> pa.Table:
+        return reduce(DataFrame.union, map(_judged, halves, models)).groupBy("lang").agg(
+            *[F.sum(name).alias(name) for name in SUMS]).toArrow()
+
+    return _train(frequent, judge)
+
+
+def _judged(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """``judged_texts`` of every part of ``rows``."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = costs_of(shared.value)
+        for batch in batches:
+            yield from judged_texts(pa.Table.from_batches([batch]), shared.value.languages, costs).to_batches()
+        costs.clear()
+
+    return rows.mapInArrow(judge, ", ".join(["lang string", *(f"{name} double" for name in SUMS)]))
 
 
 def language_report(docs: DataFrame, fold: tuple[int, int] = (4, 2)) -> DataFrame:

@@ -139,7 +139,8 @@ def letter_runs(texts: pa.Array) -> pa.Array:
 
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Code points of all words with a space before and after each, and how far each lies behind the last space."""
-    text = " " + " ".join(words.to_pylist()) + " "
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type)) if len(words) else [""]
+    text = f" {joined[0]} "
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     at = np.arange(len(points))
     last = np.maximum.accumulate(np.where(points == 32, at, 0))
@@ -163,11 +164,11 @@ class WordValues:
     row per word.  The table of known words starts afresh beyond ``limit``.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], np.ndarray], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[pa.Array], np.ndarray], limit: int = 500_000):
         self.compute, self.limit = compute, limit
         self.words, self.values = pa.array([], pa.large_string()), None
 
-    def of(self, texts: pa.Array, chunk_bytes: int = 8 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def of(self, texts: pa.Array, chunk_bytes: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(first, values, bounds)``: text ``first + i`` has the rows ``values[bounds[i]:bounds[i + 1]]``."""
         if not len(texts):
             return
@@ -188,6 +189,11 @@ class WordValues:
                 self.values = rows if self.values is None else np.concatenate([self.values, rows])
             yield first, self.values[known[words.indices.to_numpy()]], bounds - bounds[0]
 
+    def clear(self) -> None:
+        """Forget all words, and give the memory back that a worker would otherwise hold until its next task."""
+        self.words, self.values = self.words[:0], None
+        pa.default_memory_pool().release_unused()
+
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the rows of each text; 0 for a text without any."""
