@@ -24,7 +24,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """
     if docs.where("lang is not null and length(text) > 0").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return without(docs, detect_language(docs, fit_language_model(docs)).where("rejected").select("doc_id"))
+    # Written first: Spark then knows how few they are, and needn't shuffle the texts to leave them out.
+    rejected = keep(detect_language(docs, fit_language_model(docs)).where("rejected").select("doc_id"), "rejected")
+    return without(docs, rejected)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

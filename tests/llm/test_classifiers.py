@@ -123,3 +123,11 @@ def test_a_language_with_few_labelled_texts_keeps_its_others(spark):
 def test_without_labels_every_text_with_letters_stays(spark):
     docs = documents(spark, [*enumerate(ODD), (10, "Съешь ещё")])
     assert sorted(r.doc_id for r in known_languages(spark, docs, "").collect()) == [4, 10]
+
+
+def test_leaving_out_foreign_texts_shuffles_no_text(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(prose(rng, ["ka", "ru", "mo", "shi", "te"], 40)), "s", "aa") for i in range(100)]
+    kept = known_languages(spark, documents(spark, [*rows, (1000, "Съешь же ещё этих мягких булок " * 4, "s", None)]), "")
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(100)]

@@ -106,3 +106,19 @@ def test_archives_return_every_page(spark, tmp_path):
     kinds = warc.read_archives(warc.write_archives(table, folder, least_bytes=10**9), folder).select("record_type").distinct()
     assert [r[0] for r in kinds.collect()] == ["response"]
     assert warc.write_archives(table.limit(0), folder).count() == 0
+
+
+def test_the_tokenizer_gets_few_texts_at_a_time():
+    class Noting:
+        sizes = []
+
+        def encode_batch_fast(self, texts, **options):
+            self.sizes.append(len(texts))
+            return real.encode_batch_fast(texts, **options)
+
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    real, words.tokenizer = words.tokenizer, Noting()
+    texts = [f"it's{i} x{i}" for i in range(1000)]
+    ids = [list(found[bounds[i]:bounds[i + 1]]) for _, found, bounds in words.encode(pa.array(texts)) for i in range(len(bounds) - 1)]
+    assert ids == [x.ids for x in real.encode_batch_fast(texts, add_special_tokens=False)]
+    assert len(Noting.sizes) > 1 and max(Noting.sizes) <= 64

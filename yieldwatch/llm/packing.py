@@ -104,6 +104,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at)), *map(pa.array, (start, length, crc, total)), kept],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+        # A worker would hold it until its next task.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>")

@@ -19,8 +19,10 @@ from yieldwatch.llm.words import chunks, utf8
 
 # Words kept between batches; the table starts afresh beyond that.
 KNOWN_WORDS = 1_000_000
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 _GROUP = 256
+# Texts given to the tokenizer at a time; its answers take far more memory than their ids.
+_BATCH = 64
 
 # Between letters or digits and ASCII punctuation the tokenizer always splits,
 # except at apostrophes ('s, 're and so on are units of their own).
@@ -45,9 +47,10 @@ class WordTokenizer:
         self.words = pa.array([], pa.large_string())
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _one_by_one(self, texts: pa.Array) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32) for x in found]
+    def _one_by_one(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for i in range(0, len(texts), _BATCH):
+            for found in self.tokenizer.encode_batch_fast(texts[i:i + _BATCH], add_special_tokens=False):
+                yield np.array(found.ids, dtype=np.uint32)
 
     def _units(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and bounds of distinct units.  A unit that is one run of letters or marks ends with its
@@ -58,8 +61,8 @@ class WordTokenizer:
         texts = units.take(pa.array(where)).to_pylist()
         groups = [" ".join(texts[i:i + _GROUP]) for i in range(0, len(texts), _GROUP)]
         odd = list(np.flatnonzero(~plain))
-        for g, found in enumerate(self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)):
-            mine, ids = where[g * _GROUP:(g + 1) * _GROUP], np.array(found.ids, dtype=np.uint32)
+        for g, ids in enumerate(self._one_by_one(groups)):
+            mine = where[g * _GROUP:(g + 1) * _GROUP]
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(mine) and ends[-1] == len(ids):
                 start = 0
@@ -69,7 +72,7 @@ class WordTokenizer:
             else:
                 odd.extend(mine)
         if odd:
-            for i, ids in zip(odd, self._one_by_one(units.take(pa.array(odd, pa.int64())))):
+            for i, ids in zip(odd, self._one_by_one(units.take(pa.array(odd, pa.int64())).to_pylist())):
                 out[i] = ids
         return np.concatenate([*out, np.zeros(0, np.uint32)]), np.cumsum([0, *map(len, out)])
 
