@@ -59,3 +59,19 @@ def test_throttle_spaces_calls():
                           "date_to": [DAY] * 3})
     out = list(run(iter([batch])))
     assert len(out[0]) == 3 and len(clock.slept) == 2
+
+
+def test_a_long_work_list_is_planned_once(spark, tmp_path):
+    planned = spark.sparkContext.accumulator(0)
+
+    def noted(rows):
+        for batch in rows:
+            planned.add(batch.num_rows)
+            yield batch
+
+    sites = spark.range(50).selectExpr("concat(id, '.example') as domain").mapInArrow(noted, "domain string")
+    stored = fetch.fetch_missing(fetch.day_requests(sites, DAY), FakeService, str(tmp_path / "stored"), 1e6, 2, wave=4)
+    assert stored.count() == stored.select("domain").distinct().count() == 50
+    assert planned.value == 50
+    waves, count = fetch.in_waves(fetch.day_requests(sites, DAY), 4)
+    assert count == 13 and sorted(r["count"] for r in waves.groupBy("wave").count().collect()) == [2] + [4] * 12

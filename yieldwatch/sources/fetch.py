@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from yieldwatch.schemas import FETCHED_RESPONSE
+from yieldwatch.session import ensure_checkpoint_dir, run_dir
 from yieldwatch.sources.tables import read_if_stored
 
 # The service's stats endpoint and request parameters: path, and the metric asked for.
@@ -176,13 +177,30 @@ def fetch_missing(work: DataFrame, transport_factory: Callable[[], Transport], p
     its own requests, but only one set of answers is kept.
     """
     spark = work.sparkSession
-    work = work.select(*REQUEST_KEYS).where(F.col("domain").isNotNull()).distinct()
+    missing = work.select(*REQUEST_KEYS).where(F.col("domain").isNotNull()).distinct()
     schema = StructType([StructField("response_id", LongType()), *FETCHED_RESPONSE.fields])
-    while True:
-        stored = read_if_stored(spark, path, schema)
-        missing = work if stored is None else work.join(stored.select(*REQUEST_KEYS).distinct(), REQUEST_KEYS, "left_anti")
-        missing = missing.limit(wave)
-        if missing.isEmpty():
-            return spark.createDataFrame([], schema) if stored is None else stored
-        fetch_visitor_stats(missing, transport_factory, max_requests_per_second, partitions, MAX_ATTEMPTS).write.mode(
+    stored = read_if_stored(spark, path, schema)
+    if stored is not None:
+        missing = missing.join(stored.select(*REQUEST_KEYS).distinct(), REQUEST_KEYS, "left_anti")
+    waves, count = in_waves(missing, wave)
+    for number in range(count):
+        requests = waves.where(F.col("wave") == number).drop("wave")
+        fetch_visitor_stats(requests, transport_factory, max_requests_per_second, partitions, MAX_ATTEMPTS).write.mode(
             "append").parquet(path)
+    stored = read_if_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def in_waves(work: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """``work`` with the number of each row's ``wave`` of at most ``size`` rows, and how many waves there are.
+
+    The rows are written with a folder per wave, so taking one wave reads no other.
+    """
+    ensure_checkpoint_dir(work.sparkSession)
+    # Numbering takes two passes, which must see the same order.
+    listed = work.checkpoint()
+    schema = StructType([*work.schema.fields, StructField("wave", LongType())])
+    numbered = listed.rdd.zipWithIndex().map(lambda row: (*row[0], row[1] // size))
+    path = run_dir(work.sparkSession, "fetch_waves")
+    work.sparkSession.createDataFrame(numbered, schema, verifySchema=False).write.partitionBy("wave").parquet(path)
+    return work.sparkSession.read.schema(schema).parquet(path), -(-listed.count() // size)
