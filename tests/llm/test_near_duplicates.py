@@ -114,3 +114,33 @@ def test_components_of_chains_and_stars(spark):
     edges = spark.createDataFrame([*chain, *star, (3, 3), (None, 4), (7, 1)], "a long, b long")
     found = {r.id: r.component for r in components(edges).collect()}
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 1 for i in [1, 7, *range(200, 260)]}}
+
+
+def test_components_are_the_same_whether_neighbours_are_sent_or_shuffled(spark, monkeypatch):
+    rng = random.Random(5)
+    edges = spark.createDataFrame([(rng.randrange(300), rng.randrange(300)) for _ in range(200)], "a long, b long")
+    sent = sorted(components(edges).collect())
+    monkeypatch.setattr("yieldwatch.llm.components.LISTED_EDGES", 0)
+    assert sorted(components(edges).collect()) == sent
+
+
+def test_a_round_over_few_edges_needs_three_shuffles(spark):
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    edges = spark.createDataFrame([(1, i) for i in range(2, 60)], "a long, b long")
+    context = spark.sparkContext
+    context.setJobGroup("one-round", "components of a star")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        components(edges)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("one-round") for s in tracker.getJobInfo(job).stageIds}
+    # One shuffle makes the edges distinct, three are those of the round that finds a star unchanged.
+    # Each has 32 tasks that read it; those that read files are fewer.
+    assert sum(s.numCompletedTasks for s in map(tracker.getStageInfo, stages) if s) < 6 * 32

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldwatch.llm.tables import keep
+from yieldwatch.llm.tables import keep, release
 
+# A graph of at most so many edges has its smallest neighbours sent to every task, a few MB.
+LISTED_EDGES = 100_000
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame, few: bool) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex around it."""
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return both.join(F.broadcast(least) if few else least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, few: bool) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(least.select("u", F.col("m").alias("v")))
+    linked = edges.join(F.broadcast(least) if few else least, "u")
+    moved = F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))
+    return linked.select(F.inline(moved)).where("u != v")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -40,6 +44,10 @@ def components(edges: DataFrame) -> DataFrame:
         if now == before or not now[0]:
             break
         before = now
-        edges = _small_star(_large_star(edges).where("u != v").distinct()).distinct()
+        few = now[0] <= LISTED_EDGES
+        linked = _large_star(edges, few)
+        # Few edges are sooner linked twice than shuffled once more.
+        edges = _small_star(linked if few else linked.distinct(), few).distinct()
+        release(edges.sparkSession)
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())

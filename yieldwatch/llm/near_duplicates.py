@@ -279,11 +279,12 @@ def _remaining(candidates: DataFrame, joined: DataFrame, sets: DataFrame, able:
         return pa.table({"id": ids, "asks": pa.array(np.arange(len(ids)) < asks.sum())})
 
     kind = sets.schema["id"].dataType.simpleString()
-    marked = apart.join(sets.select("id", "parities"), "id")
+    # The blocks are counted and then dealt on either side; written first, the rows are joined only once.
+    marked = keep(apart.join(sets.select("id", "parities"), "id"), "marked")
     found = compare_in_blocks(marked.where("group != largest"), marked, "cluster", promising, f"id {kind}, asks boolean",
                               weight=F.size("parities"), most=BLOCK_WORDS)
     roles = found.groupBy("id").agg(F.max("asks").alias("asks"), F.max(~F.col("asks")).alias("asked"))
-    apart = keep(roles.join(apart, "id"), "promising").join(sets.select("id", "elements"), "id")
+    apart = keep(keep(roles.join(apart, "id"), "promising").join(sets.select("id", "elements"), "id"), "compared")
 
     def compare(some: pa.Table, every: pa.Table) -> pa.Table:
         out = []
